@@ -159,6 +159,15 @@ def _extent(df: DataFrame, cols: Sequence[str]):
     return [(row[2 * i], row[2 * i + 1]) for i in range(len(cols))]
 
 
+def _distance_to_box(cols: Sequence[str], box) -> Column:
+    """Distance from a point to an axis-aligned box (0 inside it)."""
+    total = None
+    for c, (lo, hi) in zip(cols, box):
+        gap = F.greatest(F.lit(float(lo)) - F.col(c), F.col(c) - F.lit(float(hi)), F.lit(0.0))
+        total = gap * gap if total is None else total + gap * gap
+    return F.sqrt(total)
+
+
 def knn_join(
     left: DataFrame,
     right: DataFrame,
@@ -201,16 +210,18 @@ def knn_join(
     tb = [F.col(mapping[c]) if isinstance(c, str) else c for c in tie_break]
     out_cols = [*left_u.columns, "rank", *renamed_right.columns, "distance"]
     if need == 0:
-        return (
-            left_u.limit(0)
-            .crossJoin(renamed_right.limit(0))
-            .withColumn("rank", F.lit(0))
-            .withColumn("distance", F.lit(0.0))
-            .select(*out_cols)
-        )
-
-    ext = _extent(left_u.select(*left_cols).unionByName(right_u.select(*[F.col(a).alias(b) for a, b in zip(right_cols, left_cols)])), left_cols)
-    span = math.sqrt(sum((hi - lo) ** 2 for lo, hi in ext)) if ext[0][0] is not None else 0.0
+        return left_u.limit(0).select(*left_u.columns, F.lit(0).alias("rank")).join(
+            renamed_right.limit(0), F.lit(False), "left"
+        ).withColumn("distance", F.lit(0.0)).select(*out_cols)
+
+    right_box = _extent(right_u, right_cols)
+    left_box = _extent(left_u, left_cols)
+    if left_box[0][0] is None:
+        return left_u.limit(0).select(*left_u.columns, F.lit(0).alias("rank")).join(
+            renamed_right.limit(0), F.lit(False), "left"
+        ).withColumn("distance", F.lit(0.0)).select(*out_cols)
+    joint = [(min(a[0], b[0]), max(a[1], b[1])) for a, b in zip(left_box, right_box)]
+    span = math.sqrt(sum((hi - lo) ** 2 for lo, hi in joint))
     radius = start_radius if start_radius else _estimate_start_radius(right_u, right_cols, k)
     radius = max(radius, 1e-9)
 
@@ -228,9 +239,14 @@ def knn_join(
         done = top.groupBy(*left_key).agg(F.max("rank").alias("_m")).where(F.col("_m") >= need).select(*left_key)
         pieces.append(top.join(done, list(left_key), "left_semi"))
         pending = pending.join(done, list(left_key), "left_anti").checkpoint()
-        if last or pending.isEmpty():
+        if last:
+            break
+        # No unresolved row can finish below its distance to the right
+        # side's bounding box, so jump straight there if growth lags.
+        lb = pending.agg(F.min(_distance_to_box(left_cols, right_box))).first()[0]
+        if lb is None:
             break
-        radius *= growth
+        radius = max(radius * growth, lb * (1.0 + 1e-9))
     result = pieces[0]
     for p in pieces[1:]:
         result = result.unionByName(p)

@@ -163,12 +163,13 @@ def spatial_tiles(
     sx, sy = grid_shape(n)
     x, y = cols
     rows = df.where(usable([x, y]))
+    # The boundary search reads the coordinates several times; keep them.
+    coords = rows.select(x, y).persist()
     if approximate:
-        qx = rows.agg(F.percentile_approx(x, [i / sx for i in range(1, sx)], accuracy)).first()[0] if sx > 1 else []
+        qx = coords.agg(F.percentile_approx(x, [i / sx for i in range(1, sx)], accuracy)).first()[0] if sx > 1 else []
         slab = _count_above(F.col(x), list(qx or []))
-        with_slab = rows.withColumn("_slab", slab)
         qy = (
-            with_slab.groupBy("_slab")
+            coords.withColumn("_slab", slab).groupBy("_slab")
             .agg(F.percentile_approx(y, [j / sy for j in range(1, sy)], accuracy).alias("q"))
             .collect()
             if sy > 1
@@ -176,17 +177,19 @@ def spatial_tiles(
         )
         ybounds = {r["_slab"]: list(r["q"] or []) for r in qy}
     else:
-        total = rows.count()
+        total = coords.count()
         xt = _boundaries({0: total}, sx)
-        xs = exact_order_statistics(rows, x, xt, accuracy=accuracy) if xt else {}
+        xs = exact_order_statistics(coords, x, xt, accuracy=accuracy) if xt else {}
         slab = _count_above(F.col(x), [xs[t] for t in sorted(xt, key=lambda t: t[1])])
-        with_slab = rows.withColumn("_slab", slab)
-        sizes = {r["_slab"]: r["count"] for r in with_slab.groupBy("_slab").count().collect()}
+        with_slab_xy = coords.withColumn("_slab", slab)
+        sizes = {r["_slab"]: r["count"] for r in with_slab_xy.groupBy("_slab").count().collect()}
         yt = _boundaries(sizes, sy)
-        ys = exact_order_statistics(with_slab, y, yt, group=F.col("_slab"), accuracy=accuracy) if yt else {}
+        ys = exact_order_statistics(with_slab_xy, y, yt, group=F.col("_slab"), accuracy=accuracy) if yt else {}
         ybounds = {}
         for t in sorted(yt):
             ybounds.setdefault(t[0], []).append(ys[t])
+    coords.unpersist()
+    with_slab = rows.withColumn("_slab", slab)
     cell = F.lit(0)
     for s_id, bounds in ybounds.items():
         cell = F.when(F.col("_slab") == F.lit(s_id), _count_above(F.col(y), bounds)).otherwise(cell)

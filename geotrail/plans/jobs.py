@@ -397,11 +397,12 @@ def _lines(spark, tables, name="fix_files"):
 def ingest_fixes(spark, tables):
     """Typed fix table plus quarantine, both replaced on every run."""
     out = _slot(spark, "ingest_fixes", tables)
-    classified = fix_lines.classify_fix_lines(_lines(spark, tables))
+    classified = fix_lines.classify_fix_lines(_lines(spark, tables)).persist()
     good = classified.where(F.col("reason").isNull()).select("file_name", "line_no", *FIX_COLUMNS)
     bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     good.write.mode("overwrite").parquet(out + "/fixes")
     bad.write.mode("overwrite").parquet(out + "/quarantine")
+    classified.unpersist()
     return spark.read.parquet(out + "/fixes")
 
 

@@ -36,8 +36,25 @@ FIX_COLUMNS = [f.name for f in FIX_SCHEMA.fields]
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """Read ``<base>/<name>.parquet``, spread over the cluster's cores.
+
+    A table stored as fewer splits than the session's default parallelism
+    (one small file, one row group) would otherwise be scanned - and every
+    operator before the first shuffle run - by a single task. Such inputs
+    get a round-robin repartition; large tables, which already have many
+    splits, are left as they are. Filters and column pruning still reach
+    the scan through the repartition.
+    """
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a DataFrame with fewer partitions than the cores."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_trajectories_csv(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
