@@ -137,7 +137,7 @@ def weighted_density(
 
 
 def _estimate_start_radius(right: DataFrame, cols: Sequence[str], k: int) -> float:
-    """A radius expected to hold about ``2k`` right rows in the dense middle
+    """A radius expected to hold about ``4k`` right rows in the dense middle
     of the data, from approximate quantiles (one distributed pass)."""
     qs = right.approxQuantile(list(cols), [0.05, 0.95], 0.01)
     n = right.count()
@@ -147,7 +147,7 @@ def _estimate_start_radius(right: DataFrame, cols: Sequence[str], k: int) -> flo
             return 1.0
         area *= max(lo_hi[1] - lo_hi[0], 1e-9)
     density = max(0.81 * n / area, 1e-300)
-    r = math.sqrt(2.0 * k / (math.pi * density))
+    r = math.sqrt(4.0 * k / (math.pi * density))
     return r if math.isfinite(r) and r > 0 else 1.0
 
 
@@ -177,7 +177,7 @@ def knn_join(
     right_cols: Sequence[str] = ("x", "y"),
     tie_break: Sequence[str | Column] = (),
     start_radius: float | None = None,
-    growth: float = 4.0,
+    growth: float = 3.0,
     suffix: str = "_right",
 ) -> DataFrame:
     """For each left row, the ``k`` nearest right rows, ranked 1..k.
@@ -190,7 +190,8 @@ def knn_join(
     last round covers the whole joint extent, so the result is exact.
     Per-key ranking uses ``row_number() <= k``, which Spark runs as a partial
     top-k before the shuffle, so a key with many matches never gathers them
-    in one task. Each round's small result is checkpointed to cut lineage.
+    in one task. Each round's small result and the unresolved rows are checkpointed,
+    which cuts lineage.
 
     Unlike most operators this one runs Spark jobs when called (the loop
     needs the count of unresolved rows). Output: the left columns, ``rank``,

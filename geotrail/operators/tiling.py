@@ -68,16 +68,27 @@ def exact_order_statistics(
     for _ in range(12):
         big = [t for t in targets if t not in result and state[t]["within"] > max_collect]
         if big:
-            aggs = []
-            for i, t in enumerate(big):
+            wanted = {}
+            for t in big:
                 s = state[t]
                 rel = t[1] - s["below"]
-                f_lo = max(0.0, rel / s["within"] - margin)
-                f_hi = min(1.0, (rel + 1) / s["within"] + margin)
-                inside = (g == F.lit(t[0])) & _in_bracket(v, s["lo"], s["hi"])
-                aggs.append(F.percentile_approx(F.when(inside, v), [f_lo, f_hi], accuracy).alias(f"q{i}"))
-            q = df.agg(*aggs).first()
-            cands = {t: (q[f"q{i}"][0], q[f"q{i}"][1]) for i, t in enumerate(big)}
+                wanted[t] = (max(0.0, rel / s["within"] - margin), min(1.0, (rel + 1) / s["within"] + margin))
+            if all(state[t]["lo"] is None and state[t]["hi"] is None for t in big):
+                # First pass: one sketch per group answers every fraction.
+                fracs = sorted({f for pair in wanted.values() for f in pair})
+                got = {
+                    r["_g"]: dict(zip(fracs, r["_q"]))
+                    for r in df.groupBy(g.alias("_g")).agg(F.percentile_approx(v, fracs, accuracy).alias("_q")).collect()
+                }
+                cands = {t: (got[t[0]][wanted[t][0]], got[t[0]][wanted[t][1]]) for t in big}
+            else:
+                aggs = []
+                for i, t in enumerate(big):
+                    s = state[t]
+                    inside = (g == F.lit(t[0])) & _in_bracket(v, s["lo"], s["hi"])
+                    aggs.append(F.percentile_approx(F.when(inside, v), list(wanted[t]), accuracy).alias(f"q{i}"))
+                q = df.agg(*aggs).first()
+                cands = {t: (q[f"q{i}"][0], q[f"q{i}"][1]) for i, t in enumerate(big)}
             caggs = []
             for i, t in enumerate(big):
                 lo, hi = cands[t]
