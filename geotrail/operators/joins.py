@@ -179,6 +179,7 @@ def knn_join(
     start_radius: float | None = None,
     growth: float = 3.0,
     suffix: str = "_right",
+    replicate: str = "left",
 ) -> DataFrame:
     """For each left row, the ``k`` nearest right rows, ranked 1..k.
 
@@ -193,6 +194,9 @@ def knn_join(
     in one task. Each round's small result and the unresolved rows are checkpointed,
     which cuts lineage.
 
+    ``replicate`` names the side copied into neighbouring cells in each
+    round, as in ``distance_join``: the smaller one.
+
     Unlike most operators this one runs Spark jobs when called (the loop
     needs the count of unresolved rows). Output: the left columns, ``rank``,
     the right columns (clashes suffixed) and ``distance``.
@@ -232,7 +236,7 @@ def knn_join(
     while True:
         last = radius >= span
         r = span if last else radius
-        pairs = distance_join(pending, renamed_right, r, left_cols, rcols, replicate="left")
+        pairs = distance_join(pending, renamed_right, r, left_cols, rcols, replicate=replicate)
         ranked = pairs.withColumn(
             "rank", F.row_number().over(Window.partitionBy(*left_key).orderBy(*order))
         ).where(F.col("rank") <= k)
