@@ -556,7 +556,7 @@ def export_boxes_text(spark, tables):
     return _export(spark, rows, "export_boxes_text", tables, target)
 
 
-# -- The whole original run ---------------------------------------------------------------------------
+# -- All questions in one run ---------------------------------------------------------------------------
 
 
 def run_all_questions(spark, tables):

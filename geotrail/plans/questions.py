@@ -1,9 +1,10 @@
 """The trajectory and POI analyses, as DataFrame-in, DataFrame-out functions.
 
-Each default follows the evident intent of the original questions; the
-``*_literal`` functions compute what the original code computed, quirks
+Each default computes what its question asks. The ``*_literal`` functions
+keep the legacy definitions that older reports were produced with, quirks
 included (a (year, US week, weekday) day key, minutes instead of months, a
-doubly-counted quadrant, a ranking whose visitors were dropped).
+doubly-counted quadrant, a ranking whose visitors were dropped), so those
+reports can be reproduced.
 """
 
 from __future__ import annotations
@@ -237,7 +238,7 @@ def quadrant_od_matrix(fixes: DataFrame, low=K.STUDY_LOW, high=K.STUDY_HIGH, spl
 
 
 def quadrant_flow_literal(fixes: DataFrame, low=K.STUDY_LOW, high=K.STUDY_HIGH, split=K.QUADRANT_SPLIT) -> DataFrame:
-    """The original quadrant arithmetic.
+    """The legacy quadrant arithmetic.
 
     Endpoint rows inside the box are counted per trip; a trip "starts and
     ends" in a box when exactly two of its endpoint rows lie in it. The
@@ -286,7 +287,7 @@ def hotspots(
 
     Fixes are those with a time whose month lies in ``months`` (inclusive);
     ``literal_minutes`` filters on the minute of the hour instead, as the
-    original query did. Counts include a location's own rows and repeats;
+    legacy query did. Counts include a location's own rows and repeats;
     ties go to the least x, then y.
     """
     field = cal.minute("ts") if literal_minutes else cal.month("ts")
@@ -372,7 +373,7 @@ def popular_pois(
 def popular_pois_literal(
     pois: DataFrame, fixes: DataFrame, radius: float = K.VISIT_RADIUS, years=K.YEARS, k: int = K.POIS_PER_MONTH
 ) -> DataFrame:
-    """The original ranking: visitors dropped before counting, so every
+    """The legacy ranking: visitors dropped before counting, so every
     visited POI scores 1 and the lowest ids come first."""
     v = visits(pois, fixes, radius, weekdays_only=True, years=years)
     scores = v.select("poi_id", "year", "month").distinct().withColumn("score", F.lit(1).cast("long"))
