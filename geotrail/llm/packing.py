@@ -27,19 +27,19 @@ GROUP_CHARS = 16_000_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT, special: bool = True) -> DataFrame:
     """Token pieces of every document: ``doc_id, piece, start, length, ids``.
 
     A document is its text's tokens and ``end_id``; a null text counts as an
     empty one. Documents over ``capacity`` tokens are cut into pieces of that
     length, of which the first may be shorter. ``ids`` holds little-endian
-    unsigned 32-bit numbers. Repeated rows give repeated pieces; other columns
+    unsigned 32-bit numbers. With ``special``, names of special tokens in a text
+    count as such. Repeated rows give repeated pieces; other columns
     of ``docs`` are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = TokenEncoder(tokenizer_file), end_id.to_bytes(4, "little")
+        encoder, end = TokenEncoder(tokenizer_file, special), end_id.to_bytes(4, "little")
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 out: list[tuple] = []
@@ -111,7 +111,7 @@ def packed_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
 
 def default_tokenizer() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

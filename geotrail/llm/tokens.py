@@ -1,43 +1,29 @@
-"""Byte-level BPE token ids of whole texts, at the speed of a word look-up."""
+"""Token ids of whole texts under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
-import re
-from array import array
+import base64
 
-from tokenizers import Tokenizer
+import tiktoken
 
-# Unicode white space, as the tokenizer's split pattern sees it.
-SPACE = r"\t-\r \x85\xa0  -     　"
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# How this kind of vocabulary splits a text before merging bytes.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+END_OF_TEXT = "<|endoftext|>"
 
 
 class TokenEncoder:
     """Encodes texts to token ids as little-endian unsigned 32-bit bytes.
 
-    A byte-level BPE tokenizer first splits a text into pieces, and no piece
-    runs from a visible character into white space. White space and the word
-    behind it can therefore be encoded on their own, and since corpora repeat
-    their words, most come from a cache. The ids are those of encoding the
-    whole text without added special tokens.
-
-    The cache is emptied when it holds ``cache_words`` entries, which bounds
-    its memory and changes no result.
+    ``ranks_file`` has a base64 token and its id in each line. The end-of-text
+    token has the next free id; with ``special``, its name in a text stands for
+    it, otherwise for itself.
     """
 
-    def __init__(self, tokenizer_file: str, cache_words: int = 400_000):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._cache_words = cache_words
-        self._words: dict[str, bytes] = {}
+    def __init__(self, ranks_file: str, special: bool = True):
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        names = {END_OF_TEXT: len(ranks)} if special else {}
+        self._encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=names)
 
     def encode(self, text: str) -> bytes:
-        chunks = CHUNK.findall(text)
-        words = self._words
-        new = [c for c in set(chunks) if c not in words]
-        if new:
-            if len(words) + len(new) > self._cache_words:
-                words.clear()
-                new = list(set(chunks))
-            for chunk, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                words[chunk] = array("I", encoded.ids).tobytes()
-        return b"".join(map(words.__getitem__, chunks))
+        return self._encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype("<u4").tobytes()
