@@ -45,3 +45,14 @@ def hour(ts: str | Column) -> Column:
 
 def minute(ts: str | Column) -> Column:
     return F.minute(col(ts)).cast("int")
+
+
+def seconds(ts: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 on the time's own clock, with fraction.
+
+    Differences are elapsed seconds in every session time zone.
+    """
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date"))
+    of_day = F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t).cast("double")
+    return days * F.lit(86400.0) + of_day

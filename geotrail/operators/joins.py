@@ -117,6 +117,7 @@ def weighted_density(
     radius: float,
     cols: Sequence[str] = ("x", "y"),
     weight_col: str = "n",
+    densest: int | None = None,
 ) -> DataFrame:
     """For every distinct location, the number of rows within ``radius``.
 
@@ -124,7 +125,8 @@ def weighted_density(
     standing object contributes one row, not thousands), then the weighted
     locations are joined with themselves on grid cells and the weights of the
     matches are summed. The pair work therefore grows with distinct
-    positions, not with raw rows.
+    positions, not with raw rows. With ``densest``, only locations that can be
+    among so many densest ones are counted.
     """
     weighted = (
         points.where(usable(list(cols)))
@@ -132,10 +134,51 @@ def weighted_density(
         .agg(F.count(F.lit(1)).alias(weight_col))
     )
     other = weighted.select(*[F.col(c).alias("_o_" + c) for c in cols], F.col(weight_col).alias("_o_w"))
+    if densest is not None:
+        weighted = dense_locations(weighted, radius, densest, cols, weight_col)
     pairs = distance_join(weighted, other, radius, list(cols), ["_o_" + c for c in cols], replicate="left")
     return pairs.groupBy(*cols).agg(F.sum("_o_w").alias(weight_col))
 
 
+def dense_locations(
+    weighted: DataFrame,
+    radius: float,
+    k: int,
+    cols: Sequence[str] = ("x", "y"),
+    weight_col: str = "n",
+    split: int = 4,
+) -> DataFrame:
+    """The weighted locations that can be among the ``k`` densest.
+
+    Rows are counted per grid cell of a ``split``-th of the radius. Cells that
+    lie wholly within the radius of a cell give every location in it a
+    guaranteed count, and cells that the radius can reach give a highest
+    possible one. Locations whose highest possible count is below the ``k``-th
+    best guaranteed one are left out.
+    """
+    size = float(radius) / split
+    cell = [grid_cell(c, size).alias(f"_c{i}") for i, c in enumerate(cols)]
+    keys = ["_c0", "_c1"]
+    cells = weighted.groupBy(*cell).agg(F.sum(weight_col).alias("_w"))
+    reach = []
+    for dx, dy in itertools.product(range(-split - 1, split + 2), repeat=2):
+        nearest = max(abs(dx) - 1, 0) ** 2 + max(abs(dy) - 1, 0) ** 2
+        farthest = (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2
+        if nearest <= split**2:
+            reach.append(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(farthest < split**2).alias("inside")))
+    spread = cells.select("*", F.explode(F.array(*reach)).alias("o")).select(
+        (F.col("_c0") + F.col("o.dx")).alias("_c0"), (F.col("_c1") + F.col("o.dy")).alias("_c1"), "_w", "o.inside"
+    )
+    bounds = spread.groupBy(*keys).agg(
+        F.sum("_w").alias("_most"), F.sum(F.when(F.col("inside"), F.col("_w")).otherwise(0)).alias("_least")
+    )
+    bounds = cells.select(*keys).join(bounds, keys)
+    best = bounds.select("_least").orderBy(F.desc("_least")).limit(k).agg(F.count("*"), F.min("_least")).first()
+    least = best[1] if best[0] == k else 0
+    kept = bounds.where(F.col("_most") >= F.lit(least)).select(*keys)
+    return weighted.select("*", *cell).join(kept, keys, "left_semi").drop(*keys)
+
+
 def _estimate_start_radius(right: DataFrame, cols: Sequence[str], k: int) -> float:
     """A radius expected to hold about ``4k`` right rows in the dense middle
     of the data, from approximate quantiles (one distributed pass)."""

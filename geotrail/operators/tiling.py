@@ -8,12 +8,11 @@ split, so tile boxes are disjoint.
 
 No global sort or window is needed: a slab is decided by comparing x with
 the ``sx - 1`` boundary values, and each boundary is an exact order
-statistic. Order statistics are found by refinement: approximate quantiles
-(mergeable sketches, one pass) give a bracket around each wanted rank,
-conditional counts (one pass) confirm it, and once a bracket holds few rows
-its distinct values and counts are collected and walked. At most a handful
-of aggregate passes run, whatever the data size, and a value held by a
-third of all rows is just one distinct value with a large count.
+statistic. Order statistics are found by refinement: a quantile sketch names a
+candidate value for each wanted rank, and a count of the rows below and equal
+to it confirms the candidate or narrows the range. A handful of aggregate
+passes suffices, and a value held by a third of all rows is just one candidate
+with a large count.
 """
 
 from __future__ import annotations
@@ -34,106 +33,55 @@ def grid_shape(n: int) -> tuple[int, int]:
     return sx, math.ceil(n / sx)
 
 
-def _in_bracket(v: Column, lo, hi) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return cond
-
-
 def exact_order_statistics(
     df: DataFrame,
     value: str,
     targets: Sequence[tuple[int, int]],
     group: Column | None = None,
     accuracy: int = 10000,
-    max_collect: int = 20000,
 ) -> dict[tuple[int, int], float]:
     """Exact values at 0-based sorted positions within groups.
 
     ``targets`` lists (group value, position); ``group`` is an integer
     column (None means one group, value 0). Positions must be valid.
+
+    Each pass takes one candidate per open target from a quantile sketch and
+    counts the rows below it and equal to it. A candidate whose equal rows
+    cover the position is the answer; any other becomes an exclusive bound of
+    the remaining range, so every pass shrinks it.
     """
     g = group if group is not None else F.lit(0)
     v = F.col(value)
-    state = {t: {"lo": None, "hi": None, "below": 0, "within": None} for t in targets}
-    groups = sorted({t[0] for t in targets})
-    counts = df.agg(*[F.count_if(g == F.lit(gv)).alias(f"n{gv}") for gv in groups]).first()
-    for t in targets:
-        state[t]["within"] = counts[f"n{t[0]}"]
-    result: dict[tuple[int, int], float] = {}
-    margin = 3.0 / accuracy
-    for _ in range(12):
-        big = [t for t in targets if t not in result and state[t]["within"] > max_collect]
-        if big:
-            wanted = {}
-            for t in big:
-                s = state[t]
-                rel = t[1] - s["below"]
-                wanted[t] = (max(0.0, rel / s["within"] - margin), min(1.0, (rel + 1) / s["within"] + margin))
-            if all(state[t]["lo"] is None and state[t]["hi"] is None for t in big):
-                # First pass: one sketch per group answers every fraction.
-                fracs = sorted({f for pair in wanted.values() for f in pair})
-                got = {
-                    r["_g"]: dict(zip(fracs, r["_q"]))
-                    for r in df.groupBy(g.alias("_g")).agg(F.percentile_approx(v, fracs, accuracy).alias("_q")).collect()
-                }
-                cands = {t: (got[t[0]][wanted[t][0]], got[t[0]][wanted[t][1]]) for t in big}
-            else:
-                aggs = []
-                for i, t in enumerate(big):
-                    s = state[t]
-                    inside = (g == F.lit(t[0])) & _in_bracket(v, s["lo"], s["hi"])
-                    aggs.append(F.percentile_approx(F.when(inside, v), list(wanted[t]), accuracy).alias(f"q{i}"))
-                q = df.agg(*aggs).first()
-                cands = {t: (q[f"q{i}"][0], q[f"q{i}"][1]) for i, t in enumerate(big)}
-            caggs = []
-            for i, t in enumerate(big):
-                lo, hi = cands[t]
-                in_g = g == F.lit(t[0])
-                caggs += [
-                    F.count_if(in_g & (v < F.lit(lo))).alias(f"lt{i}"),
-                    F.count_if(in_g & (v <= F.lit(hi))).alias(f"le{i}"),
-                ]
-            c = df.agg(*caggs).first()
-            for i, t in enumerate(big):
-                lt, le = c[f"lt{i}"], c[f"le{i}"]
-                if lt <= t[1] < le:
-                    state[t].update(lo=cands[t][0], hi=cands[t][1], below=lt, within=le - lt)
-                else:
-                    margin *= 4
-        small = [t for t in targets if t not in result and state[t]["within"] <= max_collect]
-        if small:
-            cond = F.lit(False)
-            for t in small:
-                cond = cond | ((g == F.lit(t[0])) & _in_bracket(v, state[t]["lo"], state[t]["hi"]))
-            rows = (
-                df.where(cond)
-                .groupBy(g.alias("_g"), v.alias("_v"))
-                .count()
-                .collect()
+    sizes = {r["_g"]: r["count"] for r in df.groupBy(g.alias("_g")).count().collect()}
+    # Exclusive bounds of the range that holds the target, rows below it and rows in it.
+    todo = {t: (None, None, 0, sizes[t[0]]) for t in targets}
+    found: dict[tuple[int, int], float] = {}
+    while todo:
+        sketches = {}
+        for i, (t, (lo, hi, below, within)) in enumerate(todo.items()):
+            inside = g == F.lit(t[0])
+            inside = inside if lo is None else inside & (v > F.lit(lo))
+            inside = inside if hi is None else inside & (v < F.lit(hi))
+            share = (t[1] - below + 1) / within
+            sketches[t] = F.percentile_approx(F.when(inside, v), share, accuracy).alias(f"q{i}")
+        candidates = dict(zip(todo, df.agg(*sketches.values()).first()))
+        counts = df.agg(
+            *(
+                F.count_if((g == F.lit(t[0])) & test)
+                for t, c in candidates.items()
+                for test in (v < F.lit(c), v == F.lit(c))
             )
-            by_group: dict[int, list] = {}
-            for r in rows:
-                by_group.setdefault(r["_g"], []).append((r["_v"], r["count"]))
-            for t in small:
-                s = state[t]
-                vals = sorted(
-                    (val, cnt)
-                    for val, cnt in by_group.get(t[0], [])
-                    if (s["lo"] is None or val >= s["lo"]) and (s["hi"] is None or val <= s["hi"])
-                )
-                seen = s["below"]
-                for val, cnt in vals:
-                    if seen + cnt > t[1]:
-                        result[t] = val
-                        break
-                    seen += cnt
-        if len(result) == len(targets):
-            return result
-    raise RuntimeError("order statistics did not converge")
+        ).first()
+        for i, (t, c) in enumerate(candidates.items()):
+            lo, hi, below, within = todo.pop(t)
+            less, equal = counts[2 * i], counts[2 * i + 1]
+            if less <= t[1] < less + equal:
+                found[t] = c
+            elif t[1] < less:
+                todo[t] = (lo, c, below, less - below)
+            else:
+                todo[t] = (c, hi, less + equal, below + within - less - equal)
+    return found
 
 
 def _boundaries(sizes: dict[int, int], parts: int) -> list[tuple[int, int]]:

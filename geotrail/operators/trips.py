@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotrail.functions.calendar import seconds
 from geotrail.functions.geometry import in_box, usable
 
 TRIP = "trajectory_id"
@@ -92,7 +93,6 @@ def trip_summary(fixes: DataFrame) -> DataFrame:
     px, py = F.lag("x").over(w), F.lag("y").over(w)
     step = F.coalesce(F.sqrt((F.col("x") - px) ** 2 + (F.col("y") - py) ** 2), F.lit(0.0))
     stepped = rows.select(TRIP, "ts", "x", "y", step.alias("_step"))
-    seconds = F.unix_micros(F.col("end_ts").cast("timestamp")) - F.unix_micros(F.col("start_ts").cast("timestamp"))
     return (
         stepped.groupBy(TRIP)
         .agg(
@@ -110,7 +110,7 @@ def trip_summary(fixes: DataFrame) -> DataFrame:
             "n_fixes",
             "start_ts",
             "end_ts",
-            (seconds / F.lit(1e6)).alias("duration_s"),
+            F.round(seconds("end_ts") - seconds("start_ts"), 6).alias("duration_s"),
             "length",
             "min_x",
             "min_y",

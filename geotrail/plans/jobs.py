@@ -15,9 +15,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.functions.geometry import usable
+from geotrail.functions import calendar
+from geotrail.functions.geometry import in_box, usable
 from geotrail.operators import boxes as B
-from geotrail.operators import search, tiling, trips
+from geotrail.operators import movement, search, tiling, trips
 from geotrail.operators import joins as J
 from geotrail.operators.joins import distance_join, knn_join
 from geotrail.operators.sampling import take_exactly
@@ -26,7 +27,7 @@ from geotrail.plans import questions as Q
 from geotrail.sources import fix_lines, text_dumps
 from geotrail.sources.export import write_named_text_files
 from geotrail.sources.tables import FIX_COLUMNS, read_table
-from geotrail.workspace import fresh_path, output_path
+from geotrail.workspace import fresh_path, hadoop_fs, output_path
 
 FIX_TIE_BREAK = ["trajectory_id", "ts", "x", "y", "object_id"]
 
@@ -207,6 +208,42 @@ def trip_summary(spark, tables):
     return trips.trip_summary(_fixes(spark, tables))
 
 
+def object_daily_distance(spark, tables):
+    """Distance that each object travelled on each calendar day."""
+    return movement.daily_distance(_fixes(spark, tables))
+
+
+def stay_points(spark, tables):
+    """Where and when each object stayed for at least five minutes."""
+    return movement.stays(_fixes(spark, tables))
+
+
+def tile_speed_by_hour(spark, tables, longest_s: float = 300.0):
+    """Speed in each tile of the study area by hour, over steps of up to ``longest_s``."""
+    t = movement.tracks(_fixes(spark, tables)).withColumn("s", calendar.seconds("next_ts") - calendar.seconds("ts"))
+    inside = in_box(["x", "y"], K.STUDY_LOW, K.STUDY_HIGH) & in_box(["next_x", "next_y"], K.STUDY_LOW, K.STUDY_HIGH)
+    tile = movement.box_tile("x", "y", K.STUDY_LOW, K.STUDY_HIGH)
+    steps = t.where(inside & (F.round("s", 6) <= longest_s)).groupBy(tile.alias("tile_id"), calendar.hour("ts").alias("hour"))
+    return steps.agg(
+        F.count(F.lit(1)).alias("n_steps"), F.try_divide(F.sum("step"), F.round(F.sum("s"), 6)).alias("speed")
+    )
+
+
+def od_flows_by_hour(spark, tables):
+    """Trips inside the study area by starting hour, start tile and end tile."""
+    inside = trips.contained_trips(trips.trip_endpoints(_fixes(spark, tables)), K.STUDY_LOW, K.STUDY_HIGH)
+    tile = lambda end: movement.box_tile(f"{end}_x", f"{end}_y", K.STUDY_LOW, K.STUDY_HIGH).alias(f"{end}_tile")
+    return inside.groupBy(calendar.hour("start_ts").alias("hour"), tile("start"), tile("end")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def clean_fixes(spark, tables):
+    """Fixes fit for analysis; they and the removed ones are written, with reasons."""
+    out = fresh_path(spark, "clean_fixes")
+    rows = movement.without_spikes(_fixes(spark, tables)).withColumn("removed", F.col("reason").isNotNull())
+    rows.write.partitionBy("removed").parquet(out)
+    return spark.read.parquet(f"{out}").where("not removed").select(*FIX_COLUMNS)
+
+
 # -- Hotspots -----------------------------------------------------------------------------
 
 
@@ -223,7 +260,7 @@ def hotspot_radius_sweep(spark, tables):
 
 
 def approx_hotspots(spark, tables):
-    """Hotspot top 20; the counts are exact, so any error bound holds."""
+    """Hotspot top 20. Cell counts leave few candidates, which are counted exactly."""
     return Q.hotspots(_fixes(spark, tables))
 
 
@@ -246,6 +283,14 @@ def poi_recurrence(spark, tables):
     return Q.poi_recurrence(_pois(spark, tables), _fixes(spark, tables))
 
 
+def poi_recurrence_radius_sweep(spark, tables):
+    return Q.poi_recurrence_radius_sweep(_pois(spark, tables), _fixes(spark, tables))
+
+
+def poi_dwell_time(spark, tables):
+    return Q.poi_dwell_time(_pois(spark, tables), _fixes(spark, tables))
+
+
 def poi_monthly_visitors(spark, tables):
     return Q.poi_monthly_visitors(_pois(spark, tables), _fixes(spark, tables))
 
@@ -300,7 +345,7 @@ def tile_layout_audit(spark, tables, n: int = K.TILE_COUNT):
 
 
 def audit_tiles(tiled: DataFrame) -> DataFrame:
-    boxes = tiling.tile_boxes(tiled).persist()
+    boxes = tiling.tile_boxes(tiled)
     pairs = B.box_pairs(boxes.withColumn("_all", F.lit(0)), ["_all"], "tile_id").agg(
         F.count(F.lit(1)).alias("overlapping_pairs")
     )
@@ -376,15 +421,32 @@ def read_tiled(spark: SparkSession, layout: str, low, high) -> DataFrame:
     return search.box_range(data.where(F.col("tile_id").isin(ids)), low, high).select(*FIX_COLUMNS)
 
 
-def tiled_range_scan(spark, tables, low=(-324000.0, 4461000.0), high=(-320000.0, 4466000.0)):
-    """Build the tiled layout once per input, then answer a box query on it."""
-    out = _slot(spark, "tiled_layout", tables)
-    from geotrail.workspace import hadoop_fs
+def current_layout(spark: SparkSession, tables: str) -> str:
+    """Folder of the tiled layout of the fix table as it is now.
 
+    The folder is named after the table's files, their sizes and times of
+    change, so a changed table gets a new layout and an old one is never read.
+    """
+    source = spark.read.parquet(f"{tables.rstrip('/')}/fixes.parquet")
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    version = source.select(file.alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    out = f"{_slot(spark, 'tiled_layout', tables)}/{version or 0}"
     fs, Path = hadoop_fs(spark, out)
-    if not fs.exists(Path(out + "/tile_boxes/_SUCCESS")):
+    # The box list is written last.
+    if not fs.exists(Path(out + "/mbrs/_SUCCESS")):
         write_tiled(spark, _fixes(spark, tables), out)
-    return read_tiled(spark, out, low, high)
+    return out
+
+
+def tiled_range_scan(spark, tables, low=(-324000.0, 4461000.0), high=(-320000.0, 4466000.0)):
+    """Fixes inside a box, read from the tiles of the stored layout that meet it."""
+    return read_tiled(spark, current_layout(spark, tables), low, high)
+
+
+def tiled_circle_scan(spark, tables, center=K.SQUARE_CENTER, radius=K.SQUARE_RADIUS):
+    """Fixes within the square's circle, read from the stored layout's tiles."""
+    low, high = [c - radius for c in center], [c + radius for c in center]
+    return search.circle_range(read_tiled(spark, current_layout(spark, tables), low, high), center, radius)
 
 
 # -- Raw trajectory lines ---------------------------------------------------------------------------

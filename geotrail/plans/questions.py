@@ -292,7 +292,7 @@ def hotspots(
     """
     field = cal.minute("ts") if literal_minutes else cal.month("ts")
     s = _timed(fixes).where(field.between(*months)).select("x", "y")
-    density = weighted_density(s, radius, weight_col="n_fixes")
+    density = weighted_density(s, radius, weight_col="n_fixes", densest=k)
     return _top_locations(density, k)
 
 
@@ -429,24 +429,68 @@ def poi_visitors_approx(
     )
 
 
-def poi_recurrence(
-    pois: DataFrame, fixes: DataFrame, radius: float = K.RECURRENCE_RADIUS, years=K.YEARS, k: int = 20
+def poi_recurrence_radius_sweep(
+    pois: DataFrame,
+    fixes: DataFrame,
+    radii: Sequence[float] = (50.0, 100.0, 200.0, 500.0),
+    years=K.YEARS,
+    k: int = 20,
 ) -> DataFrame:
-    """(POI, month) pairs ranked by how many years had a weekday visit."""
-    v = visits(pois, fixes, radius, weekdays_only=True, years=years)
-    per = v.select("poi_id", "month", "year").distinct().groupBy("poi_id", "month").agg(
-        F.count(F.lit(1)).alias("n_years")
+    """(POI, month) pairs ranked per radius by how many years had a weekday visit.
+
+    Only a position's years and months matter, so repeats are dropped before
+    the join. One join at the widest radius serves all: a POI's nearest visit
+    of each month says from which radius on the month counts.
+    """
+    f = _timed(fixes).where(cal.is_weekday("ts") & cal.year("ts").isin(list(years)))
+    f = f.select("x", "y", cal.year("ts").alias("year"), cal.month("ts").alias("month")).distinct()
+    p = usable_pois(pois).select("poi_id", F.col("x").alias("poi_x"), F.col("y").alias("poi_y"))
+    near = distance_join(p, f, max(radii), ["poi_x", "poi_y"], ["x", "y"], replicate="left")
+    nearest = near.groupBy("poi_id", "month", "year").agg(F.min("distance").alias("distance"))
+    radius = F.explode(F.array(*(F.lit(float(r)) for r in radii))).alias("radius")
+    per = (
+        nearest.select("*", radius)
+        .where(F.col("distance") <= F.col("radius"))
+        .groupBy("radius", "poi_id", "month")
+        .agg(F.count(F.lit(1)).alias("n_years"))
     )
     order = [F.col("n_years").desc(), F.col("poi_id").asc(), F.col("month").asc()]
-    top = per.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+    ranked = per.withColumn("rank", F.row_number().over(Window.partitionBy("radius").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(
+        "radius",
+        F.col("rank").cast("int"),
         F.col("poi_id").cast("long"),
         F.col("month").cast("int"),
         F.col("n_years").cast("long"),
     )
 
 
+def poi_recurrence(
+    pois: DataFrame, fixes: DataFrame, radius: float = K.RECURRENCE_RADIUS, years=K.YEARS, k: int = 20
+) -> DataFrame:
+    """(POI, month) pairs ranked by how many years had a weekday visit."""
+    return poi_recurrence_radius_sweep(pois, fixes, [radius], years, k).drop("radius")
+
+
+def poi_dwell_time(pois: DataFrame, fixes: DataFrame, radius: float = K.VISIT_RADIUS) -> DataFrame:
+    """One row per visit of a trip to a POI, with its duration.
+
+    The distinct times of a trip are numbered, and a visit is an unbroken run
+    of numbers at which the trip has a fix within ``radius`` of the POI.
+    """
+    trip = ["object_id", "trajectory_id"]
+    w = Window.partitionBy(*trip).orderBy("ts")
+    f = _timed(fixes).select(*trip, "ts", "x", "y").distinct().withColumn("i", F.dense_rank().over(w))
+    p = usable_pois(pois).select("poi_id", F.col("x").alias("poi_x"), F.col("y").alias("poi_y"))
+    at = distance_join(p, f, radius, ["poi_x", "poi_y"], ["x", "y"], replicate="left").select("poi_id", *trip, "ts", "i").distinct()
+    run = F.col("i") - F.row_number().over(Window.partitionBy("poi_id", *trip).orderBy("i"))
+    visits = at.withColumn("run", run).groupBy("poi_id", *trip, "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_times")
+    )
+    dwell = F.round(cal.seconds("end_ts") - cal.seconds("start_ts"), 6)
+    return visits.select("poi_id", *trip, "start_ts", "end_ts", dwell.alias("dwell_s"), "n_times")
+
+
 # -- Fix table hygiene -----------------------------------------------------------------
 
 

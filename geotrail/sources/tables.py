@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geotrail.sources.fix_lines import ingest_fix_lines, quarantine_fix_lines
+
 FIX_SCHEMA = T.StructType(
     [
         T.StructField("trajectory_id", T.LongType()),
@@ -32,47 +35,43 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
+SCHEMAS = {"fixes": FIX_SCHEMA, "pois": POI_SCHEMA, "fix_files": LINE_SCHEMA, "mbr_lines": LINE_SCHEMA, "dump_lines": LINE_SCHEMA}
+
 FIX_COLUMNS = [f.name for f in FIX_SCHEMA.fields]
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``, spread over the cluster's cores.
-
-    A table stored as fewer splits than the session's default parallelism
-    (one small file, one row group) would otherwise be scanned - and every
-    operator before the first shuffle run - by a single task. Such inputs
-    get a round-robin repartition; large tables, which already have many
-    splits, are left as they are. Filters and column pruning still reach
-    the scan through the repartition.
-    """
-    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-    return spread(df)
+    """Read ``<base>/<name>.parquet``; tables with a declared schema are read with it."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a DataFrame with fewer partitions than the cores."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_trajectories_csv(spark: SparkSession, path: str, rejected: str | None = None) -> DataFrame:
+    """Fixes from headerless CSV files: trajectory id, object id, x, y, time.
 
+    Lines end at a line feed, and each must hold five valid fields. Others are
+    left out, and written unchanged to text files below ``rejected`` if given.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    lines = text.select(F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    if rejected is not None:
+        quarantine_fix_lines(lines).select("line").write.option("lineSep", "\n").text(rejected)
+    return ingest_fix_lines(lines).select(*FIX_COLUMNS)
 
-def read_trajectories_csv(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
-    """Headerless five-column trajectory CSV with a declared schema.
 
-    Columns: trajectory id, object id, x, y, time. Malformed rows become
-    nulls rather than being guessed at; ``limit`` caps the rows read (off by
-    default, since a cap moves every row through one partition).
-    """
-    df = (
-        spark.read.schema(FIX_SCHEMA)
-        .option("header", "false")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
-    return df.limit(limit) if limit is not None else df
+# Quotes are doubled inside quoted text, and an unquoted empty field is null.
+POI_CSV = {"header": "false", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_pois_csv(pois: DataFrame, path: str) -> None:
+    """Write POIs as headerless CSV that :func:`read_pois_csv` reads back unchanged."""
+    pois.select(*POI_SCHEMA.names).write.options(**POI_CSV).csv(path)
 
 
 def read_pois_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless four-column POI CSV (id, description, x, y)."""
-    return spark.read.schema(POI_SCHEMA).option("header", "false").csv(path)
+    """POIs from headerless CSV files: id, description, x, y.
+
+    Descriptions may span lines and have any length.
+    """
+    # What stands for null while reading must not be an empty text; this code point is in no text.
+    return spark.read.schema(POI_SCHEMA).options(**POI_CSV, multiLine="true", maxCharsPerColumn="-1", nullValue="\uffff").csv(path)
