@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 class BKForest:
-    """One BK-tree for each shard number, all built and searched at once."""
+    """One BK-tree of unsigned values for each shard number, all built and searched at once."""
 
     def __init__(self, shard: np.ndarray, values: np.ndarray):
         self.values = values
@@ -138,10 +138,12 @@ def links(fps: DataFrame, radius: int = RADIUS, shard_size: int = SHARD_SIZE) ->
             return
         fp, cell, tree, query = (np.concatenate([b[k].to_numpy(zero_copy_only=False) for b in rows]) for k in range(4))
         trees, queries = np.flatnonzero(tree), np.flatnonzero(query)
-        forest = BKForest(cell[trees], fp[trees])
+        # Bits of signed numbers would be counted without the sign.
+        bits = fp.view(np.uint64)
+        forest = BKForest(cell[trees], bits[trees])
         parent = np.arange(len(fp))
         found: list[tuple[int, int]] = []
-        for q, t in forest.search(cell[queries], fp[queries], radius):
+        for q, t in forest.search(cell[queries], bits[queries], radius):
             while True:  # the root of every row, by pointer jumping
                 up = parent[parent]
                 if (up == parent).all():
