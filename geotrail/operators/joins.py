@@ -14,14 +14,18 @@ shuffled join otherwise; AQE's skew handling splits hot cells.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.geometry import distance, grid_cell, padded_cell_size, usable
+from geotrail.operators.tiling import tile_boxes
 
 
 def _rename_clashes(left: DataFrame, right: DataFrame, right_cols: Sequence[str], suffix: str):
@@ -179,36 +183,44 @@ def dense_locations(
     return weighted.select("*", *cell).join(kept, keys, "left_semi").drop(*keys)
 
 
-def _estimate_start_radius(right: DataFrame, cols: Sequence[str], k: int) -> float:
-    """A radius expected to hold about ``4k`` right rows in the dense middle
-    of the data, from approximate quantiles (one distributed pass)."""
-    qs = right.approxQuantile(list(cols), [0.05, 0.95], 0.01)
-    n = right.count()
-    area = 1.0
-    for lo_hi in qs:
-        if len(lo_hi) < 2:
-            return 1.0
-        area *= max(lo_hi[1] - lo_hi[0], 1e-9)
-    density = max(0.81 * n / area, 1e-300)
-    r = math.sqrt(4.0 * k / (math.pi * density))
-    return r if math.isfinite(r) and r > 0 else 1.0
+def _middle(df: DataFrame, cols: Sequence[str]) -> list[tuple[float, float]]:
+    """Range of each coordinate without its outer twentieths, never empty."""
+    found = df.approxQuantile(list(cols), [0.05, 0.95], 0.01)
+    return [(lo, max(hi, lo + 1e-9)) for lo, hi in found]
 
 
-def _extent(df: DataFrame, cols: Sequence[str]):
-    aggs = []
-    for c in cols:
-        aggs += [F.min(c), F.max(c)]
-    row = df.agg(*aggs).first()
-    return [(row[2 * i], row[2 * i + 1]) for i in range(len(cols))]
+def _tile(cols: Sequence[str], middle: Sequence[tuple[float, float]], per_axis: int) -> Column:
+    """Tile of an even grid over the middle; all that lies beyond is in edge tiles."""
+    tile = F.lit(0)
+    for c, (lo, hi) in zip(cols, middle):
+        index = F.floor((F.col(c) - lo) * per_axis / (hi - lo))
+        tile = tile * (per_axis + 2) + F.least(F.greatest(index, F.lit(-1)), F.lit(per_axis)) + 1
+    return tile.cast("int")
 
 
-def _distance_to_box(cols: Sequence[str], box) -> Column:
-    """Distance from a point to an axis-aligned box (0 inside it)."""
-    total = None
-    for c, (lo, hi) in zip(cols, box):
-        gap = F.greatest(F.lit(float(lo)) - F.col(c), F.col(c) - F.lit(float(hi)), F.lit(0.0))
-        total = gap * gap if total is None else total + gap * gap
-    return F.sqrt(total)
+def _tiles_in_reach(tiles: Sequence[Row], cols: Sequence[str], need: int) -> Column:
+    """Ids of the tiles that can hold one of a point's ``need`` nearest rows.
+
+    Row counts and farthest corners of the tiles bound the distance within
+    which ``need`` rows lie; tiles that begin beyond it are left out.
+    """
+    ids = np.array([t.tile_id for t in tiles], np.int32)
+    rows = np.array([t.n_fixes for t in tiles])
+    low = np.array([(t.min_x, t.min_y) for t in tiles])
+    high = np.array([(t.max_x, t.max_y) for t in tiles])
+
+    @F.pandas_udf("array<int>")
+    def reach(x: pd.Series, y: pd.Series) -> pd.Series:
+        found = []
+        for point in np.stack([x, y], axis=1):
+            nearest = np.hypot(*np.maximum(np.maximum(low - point, point - high), 0).T)
+            farthest = np.hypot(*np.maximum(np.abs(low - point), np.abs(high - point)).T)
+            order = np.argsort(farthest)
+            bound = farthest[order[np.searchsorted(np.cumsum(rows[order]), need)]]
+            found.append(ids[nearest <= bound * (1 + 1e-9)])
+        return pd.Series(found)
+
+    return reach(*cols)
 
 
 def knn_join(
@@ -221,27 +233,27 @@ def knn_join(
     tie_break: Sequence[str | Column] = (),
     start_radius: float | None = None,
     growth: float = 3.0,
+    tiles_per_axis: int = 32,
     suffix: str = "_right",
     replicate: str = "left",
 ) -> DataFrame:
     """For each left row, the ``k`` nearest right rows, ranked 1..k.
 
     ``left_key`` must identify left rows. Rows with null or non-finite
-    coordinates are ignored on both sides. Each round runs a distance join of
-    the still-unresolved left rows at a radius; a left row with at least
-    ``min(k, right rows)`` matches is final, because every unseen right row is
-    farther than the radius. The radius grows by ``growth`` per round and the
-    last round covers the whole joint extent, so the result is exact.
+    coordinates are ignored on both sides. First distance joins at a radius
+    that suits the dense middle of the data, and a few times as much, settle
+    most left rows: one with ``min(k, right rows)`` matches is final, because
+    every unseen right row is farther. The right rows are then cut into tiles,
+    and each row that is left, however far off, meets only the tiles that can
+    hold its nearest.
     Per-key ranking uses ``row_number() <= k``, which Spark runs as a partial
     top-k before the shuffle, so a key with many matches never gathers them
-    in one task. Each round's small result and the unresolved rows are checkpointed,
-    which cuts lineage.
+    in one task.
 
-    ``replicate`` names the side copied into neighbouring cells in each
-    round, as in ``distance_join``: the smaller one.
+    ``replicate`` names the side copied into neighbouring cells in the
+    distance join, as in ``distance_join``: the smaller one.
 
-    Unlike most operators this one runs Spark jobs when called (the loop
-    needs the count of unresolved rows). Output: the left columns, ``rank``,
+    Unlike most operators this one runs Spark jobs when called. Output: the left columns, ``rank``,
     the right columns (clashes suffixed) and ``distance``.
     """
     if k < 1:
@@ -262,40 +274,26 @@ def knn_join(
             renamed_right.limit(0), F.lit(False), "left"
         ).withColumn("distance", F.lit(0.0)).select(*out_cols)
 
-    right_box = _extent(right_u, right_cols)
-    left_box = _extent(left_u, left_cols)
-    if left_box[0][0] is None:
-        return left_u.limit(0).select(*left_u.columns, F.lit(0).alias("rank")).join(
-            renamed_right.limit(0), F.lit(False), "left"
-        ).withColumn("distance", F.lit(0.0)).select(*out_cols)
-    joint = [(min(a[0], b[0]), max(a[1], b[1])) for a, b in zip(left_box, right_box)]
-    span = math.sqrt(sum((hi - lo) ** 2 for lo, hi in joint))
-    radius = start_radius if start_radius else _estimate_start_radius(right_u, right_cols, k)
-    radius = max(radius, 1e-9)
-
-    pending = left_u.checkpoint()
-    pieces = []
+    middle = _middle(right_u, right_cols)
+    width = min(hi - lo for lo, hi in middle) / tiles_per_axis
+    area = math.prod(hi - lo for lo, hi in middle)
+    # Expected to hold about 4k rows in the middle of the data.
+    radius = start_radius or max(math.sqrt(4.0 * k * area / (math.pi * 0.81 * n_right)), 1e-9)
     order = [F.col("distance").asc(), *[c.asc_nulls_last() for c in tb]]
-    while True:
-        last = radius >= span
-        r = span if last else radius
-        pairs = distance_join(pending, renamed_right, r, left_cols, rcols, replicate=replicate)
-        ranked = pairs.withColumn(
-            "rank", F.row_number().over(Window.partitionBy(*left_key).orderBy(*order))
-        ).where(F.col("rank") <= k)
-        top = ranked.checkpoint()
-        done = top.groupBy(*left_key).agg(F.max("rank").alias("_m")).where(F.col("_m") >= need).select(*left_key)
-        pieces.append(top.join(done, list(left_key), "left_semi"))
-        pending = pending.join(done, list(left_key), "left_anti").checkpoint()
-        if last:
-            break
-        # No unresolved row can finish below its distance to the right
-        # side's bounding box, so jump straight there if growth lags.
-        lb = pending.agg(F.min(_distance_to_box(left_cols, right_box))).first()[0]
-        if lb is None:
-            break
-        radius = max(radius * growth, lb * (1.0 + 1e-9))
-    result = pieces[0]
-    for p in pieces[1:]:
-        result = result.unionByName(p)
-    return result.select(*out_cols)
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*left_key).orderBy(*order))
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(*out_cols)
+
+    pending, pieces = left_u, []
+    while not pieces or radius < width:
+        near = nearest(distance_join(pending, renamed_right, radius, left_cols, rcols, replicate=replicate)).checkpoint()
+        settled = near.groupBy(*left_key).agg(F.max("rank").alias("_m")).where(F.col("_m") >= need).select(*left_key)
+        pieces.append(near.join(settled, list(left_key), "left_semi"))
+        pending = pending.join(settled, list(left_key), "left_anti").checkpoint()
+        radius *= growth
+    tiled = renamed_right.withColumn("_tile", _tile(rcols, middle, tiles_per_axis))
+    tiles = tile_boxes(tiled.withColumnRenamed("_tile", "tile_id"), cols=rcols).collect()
+    rest = pending.select("*", F.explode(_tiles_in_reach(tiles, left_cols, need)).alias("_tile"))
+    pieces.append(nearest(rest.join(tiled, "_tile").withColumn("distance", distance(left_cols, rcols))))
+    return functools.reduce(DataFrame.unionByName, pieces)

@@ -29,6 +29,8 @@ from geotrail.sources.export import write_named_text_files
 from geotrail.sources.tables import FIX_COLUMNS, read_table
 from geotrail.workspace import fresh_path, hadoop_fs, output_path
 
+MERGED_SCHEMA = "trajectory_id bigint, object_id bigint, x double, y double, ts timestamp_ntz, first_file string, n_copies bigint, version int, month string"
+
 FIX_TIE_BREAK = ["trajectory_id", "ts", "x", "y", "object_id"]
 
 
@@ -478,33 +480,56 @@ def read_fixes_capped(spark, tables, n: int = 7_500_000):
     return take_exactly(valid, n)
 
 
-def merge_fix_batches(spark, tables, n_batches: int = 3):
-    """Merge the raw lines batch by batch into one fix table.
+def merge_batch(spark: SparkSession, lines: DataFrame, out: str, batch: int) -> DataFrame:
+    """Merge raw lines into the fix table below ``out``; returns the table.
 
-    A ledger of merged (file_name, line_no) makes a rerun of a batch a no-op;
-    each merge writes a new table version and the last one is returned.
+    Files that an earlier batch has merged are passed over, so a rerun
+    changes nothing. The table is kept by month, and only months that the
+    batch touches are written again, as a new version beside the old one; the
+    latest version of a month counts. Rejected lines go to ``out/quarantine``.
     """
+    fs, Path = hadoop_fs(spark, out)
+    if fs.exists(Path(f"{out}/files")):
+        lines = lines.join(spark.read.parquet(f"{out}/files").select("file_name"), "file_name", "left_anti")
+    month = F.date_format("ts", "yyyy-MM").alias("month")
+    new = fix_lines.merge_fixes(fix_lines.ingest_fix_lines(lines)).withColumn("month", month)
+    # What a failed run of this very batch may have left does not count.
+    old = merged_fixes(spark, out, before=batch)
+    if old is not None:
+        touched = new.select("month").distinct()
+        new = fix_lines.merge_fixes_tables(old.join(touched, "month", "left_semi"), new).withColumn("month", month)
+    fix_lines.quarantine_fix_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch}")
+    new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{out}/fixes/version={batch}")
+    # A file counts as merged only once its fixes are stored.
+    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{out}/files/batch={batch}")
+    return merged_fixes(spark, out)
+
+
+def merged_fixes(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The latest version of every month of a merged fix table, or the latest before a batch."""
+    fs, Path = hadoop_fs(spark, out)
+    if not fs.exists(Path(f"{out}/fixes")):
+        return None
+    stored = spark.read.option("basePath", f"{out}/fixes").schema(MERGED_SCHEMA).parquet(f"{out}/fixes")
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    latest = stored.groupBy("month").agg(F.max("version").alias("version"))
+    return stored.join(latest, ["month", "version"]).drop("version")
+
+
+def merge_fix_batches(spark, tables, n_batches: int = 3):
+    """Merge the raw files in the order of their names, in ``n_batches`` steps."""
     lines = _lines(spark, tables)
     out = fresh_path(spark, "merge_fix_batches")
-    batch_of = F.pmod(F.xxhash64("file_name"), F.lit(n_batches))
-    current = None
-    ledger = None
-    version = 0
-    for b in [*range(n_batches), 0]:  # the last pass re-merges batch 0
-        batch_lines = lines.where(batch_of == F.lit(b))
-        if ledger is not None:
-            batch_lines = batch_lines.join(ledger, ["file_name", "line_no"], "left_anti")
-        parsed = fix_lines.ingest_fix_lines(batch_lines)
-        merged = fix_lines.merge_fixes(parsed, current)
-        path = f"{out}/v{version:04d}"
-        merged.write.mode("overwrite").parquet(path + "/fixes")
-        seen = batch_lines.select("file_name", "line_no")
-        new_ledger = seen if ledger is None else ledger.unionByName(seen)
-        new_ledger.write.mode("overwrite").parquet(path + "/ledger")
-        current = spark.read.parquet(path + "/fixes")
-        ledger = spark.read.parquet(path + "/ledger")
-        version += 1
-    return current
+    names = lines.select("file_name").distinct()
+    size = -(-names.count() // n_batches)
+    done = F.lit(False)
+    for batch in range(n_batches):
+        last = names.orderBy("file_name").limit(size * (batch + 1)).agg(F.max("file_name")).first()[0]
+        upto = F.col("file_name") <= F.lit(last)
+        merged = merge_batch(spark, lines.where(upto & ~done), out, batch)
+        done = upto
+    return merged.select(*FIX_COLUMNS, "first_file", "n_copies")
 
 
 def load_pois(spark, tables):
