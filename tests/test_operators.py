@@ -211,7 +211,7 @@ def test_tiles_are_disjoint_and_balanced(spark):
 
 def test_exact_order_statistics_refines_large_brackets(spark):
     df = spark.range(50_000).select(((F.col("id") * 7919) % 50_000).cast("double").alias("v"))
-    got = tiling.exact_order_statistics(df, "v", [(0, 0), (0, 12_345), (0, 49_999)], max_collect=100)
+    got = tiling.exact_order_statistics(df, "v", [(0, 0), (0, 12_345), (0, 49_999)])
     assert got == {(0, 0): 0.0, (0, 12_345): 12_345.0, (0, 49_999): 49_999.0}
 
 
