@@ -655,9 +655,12 @@ def run_all_questions(spark, tables):
     out = fresh_path(spark, "run_all_questions")
     fixes, pois = _fixes(spark, tables), _pois(spark, tables)
     write_tiled(spark, fixes, out + "/layout")
+    # Presence concerns the square alone, so it needs only the tiles around it.
+    low, high = ([c + side * K.SQUARE_RADIUS for c in K.SQUARE_CENTER] for side in (-1, 1))
+    square = read_tiled(spark, out + "/layout", low, high)
     results = {
         "poi_search": Q.poi_search(pois),
-        "hourly_presence": Q.hourly_presence(fixes),
+        "hourly_presence": Q.hourly_presence(square),
         "average_occupancy": Q.average_occupancy(fixes),
         "quadrant_flow": Q.quadrant_flow(fixes),
         "hotspots": Q.hotspots(fixes),

@@ -41,3 +41,11 @@ def test_stored_layout_follows_its_table(spark, tmp_path, data_dir):
     fixes.write.mode("append").parquet(table)
     after = jobs.tiled_circle_scan(spark, str(tmp_path)).count()
     assert before < after == jobs.circle_range(spark, str(tmp_path)).count()
+
+
+def test_all_questions_count_what_the_single_jobs_return(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    rows = {r.result: r.n_rows for r in jobs.run_all_questions(spark, tables).collect()}
+    assert rows["hourly_presence"] == jobs.hourly_presence(spark, tables).count() > 0
+    assert rows["popular_pois"] == jobs.popular_pois(spark, tables).count()
+    assert rows["hotspots"] == 20 and rows["quadrant_flow"] == 1
