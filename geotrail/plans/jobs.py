@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from geotrail.functions import calendar
 from geotrail.functions.geometry import in_box, usable
 from geotrail.operators import boxes as B
-from geotrail.operators import movement, search, tiling, trips
+from geotrail.operators import movement, search, tiling, trips, zones
 from geotrail.operators import joins as J
 from geotrail.operators.joins import distance_join, knn_join
 from geotrail.operators.sampling import take_exactly
@@ -253,6 +253,11 @@ def hotspots(spark, tables):
     return Q.hotspots(_fixes(spark, tables))
 
 
+def hotspot_zones(spark, tables):
+    """Busy places of the study area: touching cells with 5 times the mean number of fixes."""
+    return zones.busy_zones(box_range(spark, tables), 100.0, 5, "object_id")
+
+
 def hotspots_literal(spark, tables):
     return Q.hotspots(_fixes(spark, tables), months=(2, 6), literal_minutes=True)
 
