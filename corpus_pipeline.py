@@ -14,30 +14,47 @@ from geotrail.llm import decontamination, packing, quality, secrets, simhash
 from geotrail.workspace import fresh_path
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The text beside a struct of all other columns, which so never clash with an operator's own."""
+    return docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select("text", "document.*").select(*docs.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that satisfy the latest quality policy."""
-    rows = quality.ledger(docs.withColumn("body", F.col("text")))
-    return rows.filter(quality.passes("1")).withColumnRenamed("body", "text").select(*docs.columns)
+    """Keep the documents that satisfy the latest quality policy.
+
+    Rows are judged one by one, repeated ones too; null and empty texts go.
+    """
+    rows = quality.ledger(set_aside(docs).withColumn("body", F.col("text")))
+    return restored(rows.filter(quality.passes("1")).withColumnRenamed("body", "text"), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows with the same id are one document, and one of them stays. Documents
+    without an id have no place in that order, and all stay.
+    """
     groups = simhash.near_duplicates(docs)
     first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that repeat no passage of a test item."""
-    found = decontamination.overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), clean=True)
-    return found.filter("n_hit = 0").select(*docs.columns)
+    """Keep the documents that repeat no passage of a test item; null and empty texts repeat none."""
+    found = decontamination.overlaps(set_aside(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), clean=True)
+    return restored(found.filter("n_hit = 0"), docs)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of every secret."""
-    found = secrets.scan(docs)
+    """Put a mark in place of every secret, and count the characters anew. All rows stay, null texts too."""
+    found = secrets.scan(set_aside(docs))
     clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return restored(clean, docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

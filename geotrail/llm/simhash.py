@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ..operators.graphs import components
 from ..workspace import checkpoint_dir
 
 SHINGLE = 3
@@ -166,30 +167,6 @@ def links(fps: DataFrame, radius: int = RADIUS, shard_size: int = SHARD_SIZE) ->
     return cells.repartition("cell").mapInArrow(joined, "a bigint, b bigint").filter("a != b").distinct()
 
 
-def components(pairs: DataFrame) -> DataFrame:
-    """The smallest value ``root`` that each value ``v`` of ``a, b`` is connected to.
-
-    Alternates two steps until nothing changes: every value hands its larger
-    neighbours, and then its smaller ones, to the smallest of them. The pairs
-    are checkpointed after each round, and never leave the cluster.
-    """
-    checkpoint_dir(pairs.sparkSession)
-    both = pairs.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("root"))
-    state = None
-    while True:
-        around = both.union(both.select(F.col("root").alias("v"), F.col("v").alias("root")))
-        least = around.groupBy("v").agg(F.least("v", F.min("root")).alias("least"))
-        large = around.join(least, "v").filter("root > v").select(F.col("root").alias("v"), F.col("least").alias("root")).distinct()
-        least = large.groupBy("v").agg(F.min("root").alias("least"))
-        small = large.join(least, "v")
-        both = small.select(F.explode(F.array(F.struct("v", F.col("least").alias("root")), F.struct(F.col("root").alias("v"), F.col("least").alias("root")))).alias("e")).select("e.*")
-        both = both.filter("v != root").distinct().checkpoint()
-        now = both.agg(F.count("*"), F.sum(F.xxhash64("v", "root").cast("decimal(38,0)"))).first()
-        if now == state:
-            return both
-        state = now
-
-
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``doc_id, fp, component_id`` for every row of ``docs``.
 
