@@ -1,16 +1,10 @@
 """Bounding boxes and box audits: overlaps, coverage, polygon vertices.
 
 Box-against-box and point-against-box tests are equi-joins on grid cells,
-never pairings of every box in a group. Each box is expanded to the cells it
-covers; the cell width is chosen per group (per box file, per run) from its
-boxes, wide enough that even its largest box covers a bounded number of
-cells. An overlapping pair is kept only in the cell holding the lower-left
-corner of the two boxes' intersection, so each pair is reported once.
-
-For box sets whose sizes span many orders of magnitude (trip boxes, where a
-glitch at the origin gives a continent-sized box) ``points_in_no_box`` uses
-one grid per power of two: every box sits on the level where it covers at
-most 2x2 cells, and points probe every level.
+never pairings of every box in a group. There is one grid per power of two, and
+each box lies on the grid whose cells are just wider than itself, so it touches
+at most 2x2 of them, whatever sizes the other boxes have. Points, and smaller
+boxes, look into their own cells on every grid that holds boxes.
 """
 
 from __future__ import annotations
@@ -21,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.functions.geometry import grid_cell, usable
+from geotrail.workspace import checkpoint_dir
 
 BOX = ["min_x", "min_y", "max_x", "max_y"]
 
@@ -63,161 +58,97 @@ def box_vertices(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _extent() -> Column:
-    return F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+def _on_grids(boxes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """``columns`` of the boxes with ``_level``, and all levels that occur.
 
+    Cells of a level are ``2 ** level`` wide. Boxes without finite corners and
+    inverted ones hold nothing and are left out.
+    """
+    checkpoint_dir(boxes.sparkSession)
+    # Half extents can't overflow, and cells far finer than the coordinates would have no exact numbers.
+    half = F.greatest(F.col("max_x") / 2 - F.col("min_x") / 2, F.col("max_y") / 2 - F.col("min_y") / 2)
+    finest = F.greatest(*(F.abs(c) for c in BOX)) * 2.0**-40
+    level = F.coalesce(F.ceil(F.log2(F.greatest(half, finest))) + 1, F.lit(0)).cast("int")
+    sound = boxes.where(usable(BOX) & (F.col("min_x") <= F.col("max_x")) & (F.col("min_y") <= F.col("max_y")))
+    placed = sound.select(*columns, level.alias("_level")).checkpoint()
+    return placed, sorted(r[0] for r in placed.select("_level").distinct().collect())
 
-def cell_sizes(boxes: DataFrame, group: Sequence[str], max_cells_per_axis: int = 8) -> DataFrame:
-    """Per-group cell width: the median box extent, raised so the largest box
-    spans at most ``max_cells_per_axis`` cells per axis."""
-    return boxes.groupBy(*group).agg(
-        F.greatest(
-            F.percentile_approx(_extent(), 0.5, 1000),
-            F.max(_extent()) / F.lit(float(max_cells_per_axis)),
-            F.lit(1e-6),
-        ).alias("_cell")
-    )
 
+def _width(cells_per_box: int = 1) -> Column:
+    return F.pow(F.lit(2.0), F.col("_level")) / cells_per_box
 
-def _box_cells(boxes: DataFrame, group: Sequence[str], max_cells_per_axis: int) -> DataFrame:
-    sized = boxes.join(cell_sizes(boxes, group, max_cells_per_axis), list(group), "inner")
-    return sized.select(
-        "*",
-        F.explode(F.sequence(grid_cell("min_x", F.col("_cell")), grid_cell("max_x", F.col("_cell")))).alias("_cx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(grid_cell("min_y", F.col("_cell")), grid_cell("max_y", F.col("_cell")))).alias("_cy"),
-    )
 
+def _with_cells(df: DataFrame, x: tuple[Column, Column], y: tuple[Column, Column]) -> DataFrame:
+    """One row per cell ``_cx, _cy`` between two numbers on each axis; none if they are inverted."""
+    df = df.where((x[0] <= x[1]) & (y[0] <= y[1]))
+    return df.select("*", F.explode(F.sequence(*x)).alias("_cx")).select("*", F.explode(F.sequence(*y)).alias("_cy"))
 
-def box_pairs(
-    boxes: DataFrame,
-    group: Sequence[str],
-    box_id: str,
-    literal_corner_test: bool = False,
-    max_cells_per_axis: int = 8,
-) -> DataFrame:
+
+def _touched(boxes: DataFrame) -> DataFrame:
+    cells = lambda axis: tuple(grid_cell(f"{end}_{axis}", _width()) for end in ("min", "max"))
+    return _with_cells(boxes, cells("x"), cells("y"))
+
+
+def box_pairs(boxes: DataFrame, group: Sequence[str], box_id: str, literal_corner_test: bool = False) -> DataFrame:
     """Pairs of boxes in the same group whose closed rectangles intersect.
 
     Reported once as (group..., ``<box_id>_a``, ``<box_id>_b``) with a < b.
     With ``literal_corner_test`` the pair must also pass the one-sided test
     "a corner coordinate of the earlier box lies in the later box on both
     axes", which misses containment of the later box and crossings.
+
+    A pair meets on the grid of its larger box, and counts in the cell with the
+    lower left corner of the intersection.
     """
-    cells = _box_cells(boxes, group, max_cells_per_axis)
-    a = cells.select(*group, "_cell", "_cx", "_cy", *[F.col(c).alias("a_" + c) for c in [box_id, *BOX]])
-    b = cells.select(*group, "_cx", "_cy", *[F.col(c).alias("b_" + c) for c in [box_id, *BOX]])
-    keys = [*group, "_cx", "_cy"]
-    ax0, ay0, ax1, ay1 = (F.col("a_" + c) for c in BOX)
-    bx0, by0, bx1, by1 = (F.col("b_" + c) for c in BOX)
-    cond = (
-        (F.col("a_" + box_id) < F.col("b_" + box_id))
-        & (ax0 <= bx1) & (bx0 <= ax1) & (ay0 <= by1) & (by0 <= ay1)
-        & (grid_cell(F.greatest(ax0, bx0), F.col("_cell")) == F.col("_cx"))
-        & (grid_cell(F.greatest(ay0, by0), F.col("_cell")) == F.col("_cy"))
-    )
-    if literal_corner_test:
-        x_in = ax0.between(bx0, bx1) | ax1.between(bx0, bx1)
-        y_in = ay0.between(by0, by1) | ay1.between(by0, by1)
-        cond = cond & x_in & y_in
-    return a.join(b, keys, "inner").where(cond).select(
-        *group, F.col("a_" + box_id).alias(box_id + "_a"), F.col("b_" + box_id).alias(box_id + "_b")
-    )
+    placed, levels = _on_grids(boxes, [*group, box_id, *BOX])
+    box = F.struct(box_id, *BOX)
+    keys = [*group, "_level", "_cx", "_cy"]
+    wider = F.explode(F.filter(F.array(*map(F.lit, levels)).cast("array<int>"), lambda v: v >= F.col("_own")))
+    smaller = placed.withColumnRenamed("_level", "_own").withColumn("_level", wider)
+    smaller = _touched(smaller).select(*keys, "_own", box.alias("_p"))
+    pairs = smaller.join(_touched(placed).select(*keys, box.alias("_q")), keys)
+    # Structs compare by their first field, the id.
+    pairs = pairs.select("*", F.least("_p", "_q").alias("a"), F.greatest("_p", "_q").alias("b"))
+    a, b = ({c: F.col(f"{side}.{c}") for c in [box_id, *BOX]} for side in "ab")
+    once = (F.col("_own") < F.col("_level")) | (F.col(f"_p.{box_id}") < F.col(f"_q.{box_id}"))
+    cond = once & (a[box_id] < b[box_id])
+    for axis in "xy":
+        low, high = f"min_{axis}", f"max_{axis}"
+        cond &= (a[low] <= b[high]) & (b[low] <= a[high])
+        cond &= grid_cell(F.greatest(a[low], b[low]), _width()) == F.col(f"_c{axis}")
+        if literal_corner_test:
+            cond &= a[low].between(b[low], b[high]) | a[high].between(b[low], b[high])
+    return pairs.where(cond).select(*group, a[box_id].alias(box_id + "_a"), b[box_id].alias(box_id + "_b"))
 
 
 def points_outside_boxes(
-    points: DataFrame,
-    boxes: DataFrame,
-    group: Sequence[str],
-    cols: Sequence[str] = ("x", "y"),
-    max_cells_per_axis: int = 8,
+    points: DataFrame, boxes: DataFrame, group: Sequence[str] = (), cols: Sequence[str] = ("x", "y")
 ) -> DataFrame:
     """Points lying in no box of their own group (edges count as inside).
 
-    A group without boxes leaves all its points uncovered; so does a point
-    with a null or non-finite coordinate.
-    """
-    x, y = cols
-    cells = _box_cells(boxes, group, max_cells_per_axis).select(*group, "_cx", "_cy", *BOX)
-    sizes = cell_sizes(boxes, group, max_cells_per_axis)
-    located = points.join(sizes, list(group), "left").select(
-        *points.columns,
-        F.when(usable([x, y]), grid_cell(x, F.col("_cell"))).alias("_px"),
-        F.when(usable([x, y]), grid_cell(y, F.col("_cell"))).alias("_py"),
-    )
-    cond = [located[g] == cells[g] for g in group] + [
-        located["_px"] == cells["_cx"],
-        located["_py"] == cells["_cy"],
-        located[x].between(cells["min_x"], cells["max_x"]),
-        located[y].between(cells["min_y"], cells["max_y"]),
-    ]
-    return located.join(cells, cond, "left_anti").select(*points.columns)
-
-
-def points_in_no_box(
-    points: DataFrame,
-    boxes: DataFrame,
-    key: Sequence[str],
-    cols: Sequence[str] = ("x", "y"),
-    base_cell: float = 1.0,
-    max_level: int = 62,
-) -> DataFrame:
-    """Points covered by no box at all, for boxes of any size mix.
-
-    Level ``l`` has cells of width ``base_cell * 2**l``. A box is registered
-    at the smallest level where its extent fits in one cell, so it touches at
-    most 2x2 cells there; each point probes its cell on every level that
-    holds boxes (one small aggregate finds them). Boxes on a level are at
-    least half a cell wide, so most candidates a point meets really contain
-    it. ``key`` identifies points. Rows with null or non-finite coordinates
-    are reported as uncovered.
+    Without ``group`` all boxes count for every point. A group without boxes
+    leaves all its points uncovered; so does a point with a null or non-finite
+    coordinate.
+
+    Cells of a quarter of a box's grid that lie wholly inside it come first.
+    They are the same for many boxes, so where boxes crowd, a few distinct
+    cells settle most points, and only the others are compared with boxes.
     """
     x, y = cols
-    key = list(key)
-    ext = F.greatest(_extent(), F.lit(base_cell * 1e-9))
-    raw_level = F.greatest(F.ceil(F.log2(ext / F.lit(base_cell))), F.lit(0))
-    # Boxes wider than the top level share one catch-all cell.
-    level = F.least(raw_level, F.lit(max_level + 1)).cast("int")
-    placed = boxes.where(usable(BOX)).select(*BOX, level.alias("_lvl"))
-    size = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("_lvl"))
-    top = F.col("_lvl") > F.lit(max_level)
-    box_cells = (
-        placed.select(
-            "*",
-            F.explode(
-                F.when(top, F.array(F.lit(0).cast("long"))).otherwise(
-                    F.sequence(grid_cell("min_x", size), grid_cell("max_x", size))
-                )
-            ).alias("_cx"),
-        )
-        .select(
-            "*",
-            F.explode(
-                F.when(top, F.array(F.lit(0).cast("long"))).otherwise(
-                    F.sequence(grid_cell("min_y", size), grid_cell("max_y", size))
-                )
-            ).alias("_cy"),
-        )
-        .select("_lvl", "_cx", "_cy", *BOX)
-    )
-    levels = sorted(r[0] for r in placed.select("_lvl").distinct().collect())
-    usable_pts = points.where(usable([x, y]))
+    boxes, levels = _on_grids(boxes, [*group, *BOX])
     if not levels:
         return points
-    probes = usable_pts.select(*key, x, y, F.explode(F.array(*[F.lit(v) for v in levels])).alias("_lvl"))
-    psize = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("_lvl"))
-    ptop = F.col("_lvl") > F.lit(max_level)
-    probes = probes.select(
-        "*",
-        F.when(ptop, F.lit(0).cast("long")).otherwise(grid_cell(x, psize)).alias("_px"),
-        F.when(ptop, F.lit(0).cast("long")).otherwise(grid_cell(y, psize)).alias("_py"),
-    )
-    cond = [
-        probes["_lvl"] == box_cells["_lvl"],
-        probes["_px"] == box_cells["_cx"],
-        probes["_py"] == box_cells["_cy"],
-        probes[x].between(box_cells["min_x"], box_cells["max_x"]),
-        probes[y].between(box_cells["min_y"], box_cells["max_y"]),
-    ]
-    covered = probes.join(box_cells, cond, "left_semi").select(*key).distinct()
-    return usable_pts.join(covered, key, "left_anti").unionByName(points.where(~usable([x, y])))
+    place, keys = [*group, x, y], [*group, "_level", "_cx", "_cy"]
+    places = points.where(usable(cols)).select(*place).distinct()
+
+    def looking(df: DataFrame, cells_per_box: int) -> DataFrame:
+        df = df.withColumn("_level", F.explode(F.array(*map(F.lit, levels))))
+        return df.withColumns({f"_c{a}": grid_cell(c, _width(cells_per_box)) for a, c in zip("xy", cols)})
+
+    within = lambda a: (F.ceil(F.col(f"min_{a}") / _width(4)), F.floor(F.col(f"max_{a}") / _width(4)) - 1)
+    full = _with_cells(boxes, within("x"), within("y")).select(*keys).distinct()
+    settled = looking(places, 4).join(full, keys, "left_semi").select(*place).distinct()
+    rest = looking(places.join(settled, place, "left_anti"), 1).join(_touched(boxes), keys)
+    inside = F.col(x).between(F.col("min_x"), F.col("max_x")) & F.col(y).between(F.col("min_y"), F.col("max_y"))
+    covered = settled.union(rest.where(inside).select(*place).distinct())
+    return points.join(covered, place, "left_anti").select(*points.columns)

@@ -310,7 +310,7 @@ def uncovered_pois(spark, tables):
     """POIs in no trip's bounding box (unusable POIs count as uncovered)."""
     pois = _pois(spark, tables).dropDuplicates(["poi_id"]).select("poi_id", "x", "y")
     boxes = trips.trip_boxes(_fixes(spark, tables))
-    return B.points_in_no_box(pois, boxes, ["poi_id"])
+    return B.points_outside_boxes(pois, boxes)
 
 
 # -- Fix table hygiene ------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -221,7 +222,7 @@ def test_take_exactly(spark):
     assert take_exactly(df, 5000).count() == 1000
 
 
-def test_points_in_no_box_mixed_sizes(spark):
+def test_points_outside_boxes_of_mixed_sizes(spark):
     boxes = spark.createDataFrame(
         [(0.0, 0.0, 1.0, 1.0), (-1e6, -1e6, 1e6, 1e6), (10.0, 10.0, 10.0, 10.0)],
         "min_x double, min_y double, max_x double, max_y double",
@@ -229,10 +230,34 @@ def test_points_in_no_box_mixed_sizes(spark):
     pts = spark.createDataFrame(
         [(1, 0.5, 0.5), (2, 2e6, 0.0), (3, 10.0, 10.0), (4, None, 1.0), (5, 1e6, 1e6)], "id long, x double, y double"
     )
-    got = sorted(r["id"] for r in B.points_in_no_box(pts, boxes, ["id"]).collect())
+    got = sorted(r["id"] for r in B.points_outside_boxes(pts, boxes).collect())
     assert got == [2, 4]
 
 
+def test_boxes_of_all_sizes_equal_plain_comparison(spark):
+    rng = random.Random(5)
+    boxes = [(0, -1e308, -1e308, 1.5e308, 1e308), (1, 50.0, 50.0, 50.0, 50.0), (2, 50.0, 0.0, 50.0, 100.0)]
+    for i in range(3, 300):
+        x, y, w, h = rng.randrange(400) / 4, rng.randrange(400) / 4, 2.0 ** rng.randrange(-9, 5), 2.0 ** rng.randrange(-9, 5)
+        boxes.append((i, x, y, x + w, y + h))
+    inverted = (300, 9.0, 9.0, 1.0, 1.0)
+    schema = "g int, id int, min_x double, min_y double, max_x double, max_y double"
+    df = spark.createDataFrame([(g, *b) for g in (1, 2) for b in [*boxes, inverted]], schema)
+    expected = {
+        (a[0], b[0]) for a in boxes for b in boxes
+        if a[0] < b[0] and a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
+    }
+    got = [tuple(r) for r in B.box_pairs(df, ["g"], "id").collect()]
+    assert sorted(got) == sorted((g, *pair) for g in (1, 2) for pair in expected)
+
+    small = [b for b in boxes if b[0]]
+    points = [(1, rng.randrange(500) / 5, rng.randrange(500) / 5) for _ in range(2000)]
+    free = [p for p in points if not any(b[1] <= p[1] <= b[3] and b[2] <= p[2] <= b[4] for b in small)]
+    pts = spark.createDataFrame([*points, (3, 50.0, 50.0)], "g int, x double, y double")
+    got = [tuple(r) for r in B.points_outside_boxes(pts, df.where("id > 0"), ["g"]).collect()]
+    assert sorted(got) == sorted([*free, (3, 50.0, 50.0)]) and 100 < len(free) < 1900
+
+
 def test_fix_line_rules(spark):
     # Made-up raw lines covering each rejection rule.
     lines = [
