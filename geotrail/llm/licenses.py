@@ -1,8 +1,10 @@
 """Recognise licences by their sentences.
 
-A text's sentences are normalised to lower-case words and looked up among the
-known sentences of licences. The identifiers found, in their order, are then
-matched against ordered rules, of which the more specific come first.
+A text is normalised to lower-case words and the breaks between them, and known
+sentences of licences are looked for from break to break. How a notice is wrapped
+or commented doesn't matter, because a known sentence may have breaks within. The
+identifiers found, in their order, are then matched against ordered rules, of
+which the more specific come first.
 """
 
 from __future__ import annotations
@@ -61,15 +63,22 @@ RULES = [
 
 # One of these stems is in every known sentence, so texts without any need no closer look.
 HINT = r"(?i)licen[sc]e|permission|redistribut|unencumbered|rights reserved"
-# A sentence ends at a full stop, colon or semicolon before white space, at an empty line, or before a line that starts anew.
-BREAK = r"(?<=[.:;!?])\s+|\n\s*\n|\n(?=\s*[\p{Lu}*#/-])"
+# A sentence may begin or end at a full stop, colon or semicolon before white space, a list number,
+# an empty line, a line that starts anew or with a comment mark, and the end of a comment.
+BREAK = r"\n\s*(?:dnl|@?(?i:rem))\b|(?<=[.:;!?])\s+|(?<=\b\w\))\s+|\n\s*\n|\n(?=\s*[\p{Lu}*#/;%!<>-])|\*/|-->"
+MARK = "\x1e"
+# Longer sentences first, as some begin like others.
+KNOWN = f"(?<={MARK})(?:{'|'.join(s.replace(' ', f'[ {MARK}]') for s in sorted(SENTENCES, key=len, reverse=True))})(?={MARK})"
 
 
 def known_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    ids = F.transform(F.split(text, BREAK), lambda s: known[F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))])
-    return F.when(text.rlike(HINT), F.filter(ids, lambda i: i.isNotNull())).otherwise(F.array().cast("array<string>"))
+    marked = F.regexp_replace(F.concat(F.lit("\n"), text), BREAK, MARK)
+    words = F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{MARK}]+", " ")
+    flat = F.regexp_replace(F.concat(F.lit(MARK), words, F.lit(MARK)), f" ?(?:{MARK} ?)+", MARK)
+    ids = F.transform(F.regexp_extract_all(flat, F.lit(KNOWN), F.lit(0)), lambda s: known[F.translate(s, MARK, " ")])
+    return F.when(text.rlike(HINT), ids).otherwise(F.array().cast("array<string>"))
 
 
 def recognise(docs: DataFrame) -> DataFrame:
