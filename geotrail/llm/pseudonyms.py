@@ -23,8 +23,10 @@ PATTERNS = {
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
 }
+# A run of groups of digits, up to where another kind begins; card numbers are looked for within.
+PATTERNS["card"] = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{'|'.join(PATTERNS.values())})\d++(?!\w))*+"
+CARD_DIGITS = (13, 19)
 ANY = "|".join(PATTERNS.values())
 # The Gregorian calendar repeats after 400 years, which have 773 * 189 days.
 FIRST_DAY, DAYS = "1700-01-01", (773, 189)
@@ -85,8 +87,43 @@ def refilled(old: Column, digits: Column) -> Column:
     return F.aggregate(F.split(old, "(?<=.)(?=.)"), F.struct(F.lit(0).alias("used"), F.lit("").alias("out")), step, lambda acc: acc["out"])
 
 
+def renumbered(card: Column, key: str) -> Column:
+    """Another card number with a valid check digit."""
+    digits = F.regexp_replace(card, "[^0-9]", "")
+    body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    checked = F.transform(F.array(body), lambda d: F.concat(d, F.pmod(-luhn_sum(d, True), F.lit(10)).cast("string")))[0]
+    return refilled(card, checked)
+
+
+def cards_replaced(run: Column, key: str) -> Column:
+    """``new`` and ``times``: a run of digit groups with its card numbers replaced.
+
+    Dates of expiry, security codes and other numbers may stand before or behind
+    a card number, so the longest valid number is taken from each group on.
+    """
+
+    def valid(part: Column) -> Column:
+        digits = F.regexp_replace(part, "[^0-9]", "")
+        return F.length(digits).between(*CARD_DIGITS) & (luhn_sum(digits, False) % 10 == 0)
+
+    def step(groups: Column, acc: Column, i: Column) -> Column:
+        ends = F.sequence(F.least(F.size(groups) - i, F.lit(CARD_DIGITS[1])), F.lit(1), F.lit(-1))
+        parts = F.transform(ends, lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, i + 1, n), "").alias("part")))
+        card = F.get(F.filter(parts, lambda p: valid(p["part"])), F.lit(0))
+        taken = lambda c: F.struct(
+            F.concat(acc["new"], F.when(c.isNotNull(), renumbered(c["part"], key)).otherwise(groups[i])).alias("new"),
+            (acc["times"] + c.isNotNull().cast("int")).alias("times"),
+            (i + F.coalesce(c["n"], F.lit(1))).alias("next"),
+        )
+        return F.when(i < acc["next"], acc).otherwise(F.transform(F.array(card), taken)[0])
+
+    start = F.struct(F.lit("").alias("new"), F.lit(0).alias("times"), F.lit(0).alias("next"))
+    replaced = lambda groups: F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, lambda acc, i: step(groups, acc, i))
+    return F.transform(F.array(F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))), replaced)[0]
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """``kind`` and ``new`` for a match of ``ANY``; null if it fails validation."""
+    """``kind``, ``new`` and ``times`` for a match of ``ANY``; ``new`` is null if it fails validation."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     octets = F.transform(F.split(value, r"\."), lambda o: F.try_to_number(F.lpad(o, 3, "0"), F.lit("000")).cast("int"))
     pair = permuted(octets[0] * 256 + octets[1], F.lit(65536), octets[2] * 256 + octets[3], F.lit(65536), key, "ip")
@@ -94,18 +131,16 @@ def pseudonym(value: Column, key: str) -> Column:
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     a, b = DAYS
     dated = permuted(F.floor(day / b), F.lit(a), day % b, F.lit(b), key, "date")
-    body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    checked = F.transform(F.array(body), lambda d: F.concat(d, F.pmod(-luhn_sum(d, True), F.lit(10)).cast("string")))[0]
     new = {
         "email": F.concat(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256), 1, 16), F.lit("@example.org")),
         "ip": F.when(F.array_max(octets) < 256, F.transform(F.array(pair), quad)[0]),
         "date": F.when(day.between(0, a * b - 1), F.transform(F.array(dated), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * b + p["r"]).cast("int")).cast("string"))[0]),
         "phone": refilled(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permuted_digits(F.right(digits, F.lit(10)), key, "phone"))),
         "social": refilled(value, permuted_digits(digits, key, "social")),
-        "card": F.when(luhn_sum(digits, False) % 10 == 0, refilled(value, checked)),
     }
-    cases = ((value.rlike(f"^(?:{PATTERNS[kind]})$"), F.struct(F.lit(kind).alias("kind"), made.alias("new"))) for kind, made in new.items())
-    first, *rest = cases
+    made = {kind: F.struct(F.lit(kind).alias("kind"), n.alias("new"), F.lit(1).alias("times")) for kind, n in new.items()}
+    made["card"] = F.transform(F.array(cards_replaced(value, key)), lambda c: F.struct(F.lit("card").alias("kind"), F.when(c["times"] > 0, c["new"]).alias("new"), c["times"].alias("times")))[0]
+    first, *rest = ((value.rlike(f"^(?:{PATTERNS[kind]})$"), m) for kind, m in made.items())
     return reduce(lambda case, c: case.when(*c), rest, F.when(*first))
 
 
@@ -118,11 +153,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("text").cast("string")
     hit = text.rlike("[0-9@]") & text.rlike(ANY)
-    none = F.array().cast("array<struct<old:string,made:struct<kind:string,new:string>>>")
+    none = F.array().cast("array<struct<old:string,made:struct<kind:string,new:string,times:int>>>")
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("made")))
     df = docs.drop("replaced").withColumn("_found", F.when(hit, found).otherwise(none))
     filled = F.zip_with(F.split(text, ANY, -1), "_found", lambda gap, f: F.concat(gap, F.coalesce(f["made"]["new"], f["old"], F.lit(""))))
-    kinds = F.filter(F.transform("_found", lambda f: F.when(f["made"]["new"].isNotNull(), f["made"]["kind"])), lambda k: k.isNotNull())
+    kinds = F.flatten(F.transform("_found", lambda f: F.array_repeat(f["made"]["kind"], F.when(f["made"]["new"].isNotNull(), f["made"]["times"]).otherwise(0))))
     return df.withColumns({"text": F.when(F.size("_found") > 0, F.array_join(filled, "")).otherwise(text), "replaced": kinds}).drop("_found")
 
 
