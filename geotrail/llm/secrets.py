@@ -21,7 +21,8 @@ ENTROPY = "entropy"
 KINDS = [*FORMATS, ENTROPY]
 
 WINDOW = 20
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# An equals sign parts a name from its value, and belongs to a string only as padding at its end.
+CANDIDATE = r"[A-Za-z0-9+/_-]{18,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 # Character classes, tried in order, and the bits per character from which a window is random.
 CLASSES = [
     ("digits", r"^[0-9]+$", 3.1),
@@ -95,10 +96,11 @@ def random_strings(text: Column, rank: int) -> Column:
     """Spans of the random parts of candidate strings that are not allowed."""
     strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     whole = F.arrays_zip(located(text, CANDIDATE, 0, 0, rank).alias("span"), strings.alias("string"))
-    wanted = F.filter(whole, lambda c: ~F.greatest(*(c["string"].rlike(p) for p in ALLOWED)))
+    bare = lambda c: F.rtrim(c["string"], F.lit("="))
+    wanted = F.filter(whole, lambda c: (F.length(c["string"]) >= WINDOW) & ~F.greatest(*(bare(c).rlike(p) for p in ALLOWED)))
 
     def part(c: Column) -> Column:
-        threshold = F.coalesce(*(F.when(c["string"].rlike(p), F.lit(t)) for _, p, t in CLASSES))
+        threshold = F.coalesce(*(F.when(bare(c).rlike(p), F.lit(t)) for _, p, t in CLASSES))
         return F.struct(c["span"]["start"].alias("start"), random_part(c["string"], threshold).alias("part"))
 
     hot = F.filter(F.transform(wanted, part), lambda c: c["part"]["first"].isNotNull())
