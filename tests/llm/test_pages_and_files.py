@@ -90,6 +90,14 @@ def test_mostly_bad_templates_are_rejected(spark):
     assert got == {("/news/*", "allow"), ("/spam/*", "block"), ("/tags/*", "allow")}
 
 
+def test_branches_far_down_have_their_own_shares(spark):
+    pages = [(i, f"http://site.net/a/b/c/d/e/{('news', 'spam')[i % 2]}/{i}") for i in range(400)]
+    labels = [(i, i % 2 == 1) for i in range(0, 400, 3)]
+    df = urls.judge(spark.createDataFrame(pages, "page_id bigint, url string"), spark.createDataFrame(labels, "page_id bigint, bad boolean"))
+    got = {(r.template, r.verdict) for r in df.collect()}
+    assert got == {("/a/b/c/d/e/news/*", "allow"), ("/a/b/c/d/e/spam/*", "block")}
+
+
 @pytest.mark.parametrize("block", [1, 7, 1000])
 def test_documents_across_blocks(spark, tmp_path, block):
     rng = random.Random(block)
