@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 KEY_SETTING = "geotrail.pseudonym.key"
 
+# Grouped numbers of 10 digits, and international ones with a plus sign.
+LOCAL = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+# Country codes, of which each is no other's beginning.
+COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 # Kinds in the order in which they are tried at a place of the text.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "date": r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}(?=T\d|(?![\w-]))|(?<!\d[./])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?=T\d|(?![\w-]|[./]\d)))",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 }
+# A phone number ends where another kind or a card number begins.
+_OTHER = "|".join([*PATTERNS.values(), r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"])
+PATTERNS["phone"] = rf"(?<!\w)(?:{LOCAL}|\+\d(?:(?:[ ./-]{{1,3}}(?!{_OTHER}))?\(?\d\)?){{7,14}})(?!\w)"
 # A run of groups of digits, up to where another kind begins; card numbers are looked for within.
 PATTERNS["card"] = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{'|'.join(PATTERNS.values())})\d++(?!\w))*+"
 CARD_DIGITS = (13, 19)
@@ -122,20 +129,44 @@ def cards_replaced(run: Column, key: str) -> Column:
     return F.transform(F.array(F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))), replaced)[0]
 
 
+def redated(value: Column, key: str) -> Column:
+    """Another date in the same order and form; null for an impossible one.
+
+    The day comes before the month where both readings are possible.
+    """
+    parts = F.split(value, "[./-]")
+    two = lambda n: F.lpad(n.cast("string"), 2, "0")
+    read = lambda *order: F.try_to_date(F.concat_ws("-", parts[order[0]], *(two(parts[i]) for i in order[1:])), "yyyy-MM-dd")
+    year_first = F.length(parts[0]) == 4
+    day_first = F.when(~year_first, read(2, 1, 0))
+    date = F.when(year_first, read(0, 1, 2)).otherwise(F.coalesce(day_first, read(2, 0, 1)))
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
+    a, b = DAYS
+    pair = permuted(F.floor(day / b), F.lit(a), day % b, F.lit(b), key, "date")
+    short = value.rlike(r"^\d[./-]|[./-]\d[./-]")
+    sign = F.regexp_extract(value, "[./-]", 0)
+
+    def written(new: Column) -> Column:
+        d, m = (F.when(short, n.cast("string")).otherwise(two(n)) for n in (F.dayofmonth(new), F.month(new)))
+        year = F.year(new).cast("string")
+        return F.when(year_first, new.cast("string")).when(day_first.isNotNull(), F.concat(d, sign, m, sign, year)).otherwise(F.concat(m, sign, d, sign, year))
+
+    moved = F.transform(F.array(pair), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * b + p["r"]).cast("int")))
+    return F.when(day.between(0, a * b - 1), F.transform(moved, written)[0])
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """``kind``, ``new`` and ``times`` for a match of ``ANY``; ``new`` is null if it fails validation."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     octets = F.transform(F.split(value, r"\."), lambda o: F.try_to_number(F.lpad(o, 3, "0"), F.lit("000")).cast("int"))
     pair = permuted(octets[0] * 256 + octets[1], F.lit(65536), octets[2] * 256 + octets[3], F.lit(65536), key, "ip")
     quad = lambda p: F.concat_ws(".", *(x for half in ("l", "r") for x in (F.floor(p[half] / 256), p[half] % 256)))
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    a, b = DAYS
-    dated = permuted(F.floor(day / b), F.lit(a), day % b, F.lit(b), key, "date")
+    local = F.greatest(F.length(digits) - F.length(F.regexp_extract(value, COUNTRY, 1)), F.lit(0))
     new = {
         "email": F.concat(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256), 1, 16), F.lit("@example.org")),
         "ip": F.when(F.array_max(octets) < 256, F.transform(F.array(pair), quad)[0]),
-        "date": F.when(day.between(0, a * b - 1), F.transform(F.array(dated), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * b + p["r"]).cast("int")).cast("string"))[0]),
-        "phone": refilled(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permuted_digits(F.right(digits, F.lit(10)), key, "phone"))),
+        "date": redated(value, key),
+        "phone": refilled(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - local), permuted_digits(F.right(digits, local), key, "phone"))),
         "social": refilled(value, permuted_digits(digits, key, "social")),
     }
     made = {kind: F.struct(F.lit(kind).alias("kind"), n.alias("new"), F.lit(1).alias("times")) for kind, n in new.items()}
