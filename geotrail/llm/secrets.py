@@ -3,11 +3,14 @@
 Everything here is a column expression. Matches are located by splitting a
 text at a pattern and adding up the lengths of what lies between; the entropy
 scan slides a window over each candidate string and updates the counts of the
-one character that leaves and the one that enters.
+one character that leaves and the one that enters. Strings of letters alone are
+told from words by how frequent their letters are in languages.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +27,19 @@ WINDOW = 20
 # An equals sign parts a name from its value, and belongs to a string only as padding at its end.
 CANDIDATE = r"[A-Za-z0-9+/_-]{18,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 # Character classes, tried in order, and the bits per character from which a window is random.
+LETTERS = r"^(?:[A-Z]?[a-z]+|[A-Z]+)$"
+# Of random strings of 20 digits, over 90 % reach 2.7.
 CLASSES = [
-    ("digits", r"^[0-9]+$", 3.1),
+    ("digits", r"^[0-9]+$", 2.7),
     ("hex", r"^(?:[0-9a-f]+|[0-9A-F]+)$", 3.0),
-    ("letters", r"^(?:[a-z]+|[A-Z]?[a-z]+|[A-Z]+)$", 4.2),
+    ("letters", LETTERS, 3.1),
     ("mixed", r"", 3.7),
 ]
+# Letters a to z per mille of text, about the mean of English, German, French and Spanish.
+FREQUENCIES = [84, 16, 32, 45, 140, 14, 19, 30, 68, 4, 6, 45, 28, 76, 61, 19, 6, 66, 74, 68, 40, 12, 11, 2, 8, 5]
+# Mean bits per letter under these frequencies that random letters must reach, too. Of 20 random letters,
+# 95 % reach it, and of 20 letters of joined words less than 1 %; their entropies hardly differ.
+RARE = 4.8
 # Harmless strings that look random: UUIDs, paths and names of several words, and documented placeholders.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
@@ -92,12 +102,20 @@ def random_part(string: Column, threshold: Column, window: int = WINDOW) -> Colu
     return F.aggregate(F.sequence(F.lit(1), F.length(string)), F.struct(F.lit(0.0).alias("s"), none.alias("first"), none.alias("last")), step)
 
 
+def letter_cost(string: Column) -> Column:
+    """Mean bits per letter of a string of letters, under ``FREQUENCIES``."""
+    costs = F.array(*(F.lit(log2(sum(FREQUENCIES) / n)) for n in FREQUENCIES))
+    letters = F.split(F.lower(string), "(?<=.)(?=.)")
+    return F.aggregate(letters, F.lit(0.0), lambda acc, c: acc + costs[F.ascii(c) - ord("a")]) / F.length(string)
+
+
 def random_strings(text: Column, rank: int) -> Column:
     """Spans of the random parts of candidate strings that are not allowed."""
     strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     whole = F.arrays_zip(located(text, CANDIDATE, 0, 0, rank).alias("span"), strings.alias("string"))
     bare = lambda c: F.rtrim(c["string"], F.lit("="))
-    wanted = F.filter(whole, lambda c: (F.length(c["string"]) >= WINDOW) & ~F.greatest(*(bare(c).rlike(p) for p in ALLOWED)))
+    words = lambda c: F.when(bare(c).rlike(LETTERS), letter_cost(bare(c)) < RARE).otherwise(False)
+    wanted = F.filter(whole, lambda c: (F.length(c["string"]) >= WINDOW) & ~F.greatest(words(c), *(bare(c).rlike(p) for p in ALLOWED)))
 
     def part(c: Column) -> Column:
         threshold = F.coalesce(*(F.when(bare(c).rlike(p), F.lit(t)) for _, p, t in CLASSES))
