@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 # Unicode's white space. Python's own also holds four control characters.
 CONTROLS = re.compile("[\x1c-\x1f]")
 WORD = re.compile("[^\t-\r \x85\xa0  -     　]+")
-# Words kept with their ids; longer words are encoded anew each time.
+# Up to twice so many words are kept with their ids; longer words are encoded anew each time.
 CACHED_WORDS, CACHED_LENGTH = 1 << 19, 64
 # Bits for a symbol's place in its word.
 PLACE = 40
@@ -51,7 +51,9 @@ class Vocabulary:
         self._added = re.compile(f"({'|'.join(names)})") if names else None
         prepared = Tokenizer.from_file(tokenizer_file)
         self._normalizer, self._splitter = prepared.normalizer, prepared.pre_tokenizer
+        # Words met lately, and those from before.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         everything = {**self.ids, **self.added}
         self.strings = [""] * (1 + max(everything.values()))
         for string, i in everything.items():
@@ -87,12 +89,13 @@ class Vocabulary:
     def _word(self, word: str) -> bytes:
         if (known := self._known.get(word)) is not None:
             return known
-        text = self._normalizer.normalize_str(word) if self._normalizer else word
-        pieces = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
-        ids = np.array([i for piece, _ in pieces for i in self.merged(piece)], "<u4").tobytes()
+        if (ids := self._older.get(word)) is None:
+            text = self._normalizer.normalize_str(word) if self._normalizer else word
+            pieces = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
+            ids = np.array([i for piece, _ in pieces for i in self.merged(piece)], "<u4").tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self._known) >= CACHED_WORDS:
-                self._known.clear()
+                self._known, self._older = {}, self._known
             self._known[word] = ids
         return ids
 
