@@ -86,12 +86,22 @@ class Aligner:
             begin, token, done = link, end, upto
 
 
+def packed(places: np.ndarray) -> bytes:
+    """Sorted places as compressed steps from one to the next, a tenth of their size."""
+    return pa.compress(np.diff(places, prepend=places.dtype.type(0)).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(links: bytes, n: int) -> np.ndarray:
+    """The places that :func:`packed` was given."""
+    return np.frombuffer(pa.decompress(links, 4 * n, codec="zstd", asbytes=True), "<u4").cumsum()
+
+
 def align(texts: DataFrame, ranks_file: str, piece_model: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The alignment of every row of ``text, text_key, copies``.
 
     ``groups`` lists ids as ``a1,a2|b1;a3|b2,b3``, parted where tokens of both
     sides end together. Rows fall into blocks. ``links`` has the place of each
-    linked pair in the block's ``pairs`` as a 32-bit number; ``pairs`` stands in one row
+    linked pair in the block's ``pairs``, see :func:`unpacked`; ``pairs`` stands in one row
     of the block, with the copies of all its texts that hold the pair.
     """
 
@@ -100,16 +110,15 @@ def align(texts: DataFrame, ranks_file: str, piece_model: str, block_chars: int
         sizes = np.array(list(map(len, links)))
         pairs, place = np.unique(np.concatenate(links), return_inverse=True)
         # A text counts once for a pair, however often it has it.
-        once = np.unique(np.repeat(np.arange(len(sizes)), sizes) * max(len(pairs), 1) + place)
-        text, pair = np.divmod(once, max(len(pairs), 1))
+        places = [np.sort(p) for p in np.split(place.astype("<u4"), sizes.cumsum()[:-1])]
         weight = np.zeros(len(pairs), np.int64)
-        np.add.at(weight, pair, np.array(copies)[text])
-        places = np.split(place.astype("<u4"), sizes.cumsum()[:-1])
+        for p, n in zip(places, copies):
+            weight[p] += n
         fields = [pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(weight)]
         edges = pa.array([0, *[len(pairs)] * len(keys)], pa.int32())
         columns = [pa.array([number] * len(keys), pa.int64()), pa.array(keys, pa.string())]
         columns += [pa.array(c, pa.int64()) for c in (*counts, sizes)]
-        columns += [pa.array(groups, pa.string()), pa.array([p.tobytes() for p in places], pa.binary())]
+        columns += [pa.array(groups, pa.string()), pa.array(map(packed, places), pa.binary())]
         columns.append(pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(fields, ["a", "b", "copies"])))
         return pa.RecordBatch.from_arrays(columns, names=["block", "text_key", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "pairs"])
 
@@ -150,7 +159,7 @@ def measured(aligned: DataFrame) -> DataFrame:
         place = known["place"].to_numpy()
         n, best = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
         n[place], best[place] = known["n"].to_numpy(), known["best"].to_numpy()
-        links = [np.frombuffer(x.as_py(), "<u4") for x in rows["links"]]
+        links = list(map(unpacked, rows["links"].to_pylist(), rows["n_links"].to_pylist()))
         rows = rows.drop_columns(["links"])
         return rows.append_column("n_best", pa.array([int(best[x].sum()) for x in links], pa.int64())).append_column("count_sum", pa.array([int(n[x].sum()) for x in links], pa.int64()))
 
