@@ -8,23 +8,26 @@ split, so tile boxes are disjoint.
 
 No global sort or window is needed: a slab is decided by comparing x with
 the ``sx - 1`` boundary values, and each boundary is an exact order
-statistic. Order statistics are found by refinement: a quantile sketch names a
-candidate value for each wanted rank, and a count of the rows below and equal
-to it confirms the candidate or narrows the range. A handful of aggregate
-passes suffices, and a value held by a third of all rows is just one candidate
-with a large count.
+statistic. Order statistics are found by refinement: a quantile sketch names
+values around each wanted rank, and a count of the rows at and between them
+leaves few to search. Some aggregate passes suffice, and a value held by
+a third of all rows is just one value with a large count.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.functions.geometry import usable
 
+# Rows that are few enough to read their values.
+READABLE = 100_000
+
 
 def grid_shape(n: int) -> tuple[int, int]:
     if n < 1:
@@ -39,49 +42,63 @@ def exact_order_statistics(
     targets: Sequence[tuple[int, int]],
     group: Column | None = None,
     accuracy: int = 10000,
+    sizes: dict[int, int] | None = None,
 ) -> dict[tuple[int, int], float]:
     """Exact values at 0-based sorted positions within groups.
 
     ``targets`` lists (group value, position); ``group`` is an integer
-    column (None means one group, value 0). Positions must be valid.
+    column (None means one group, value 0). Positions must be valid. ``sizes``
+    has the rows of each group, if they are known already.
 
-    Each pass takes one candidate per open target from a quantile sketch and
-    counts the rows below it and equal to it. A candidate whose equal rows
-    cover the position is the answer; any other becomes an exclusive bound of
-    the remaining range, so every pass shrinks it.
+    One quantile sketch per group names a value on either side of every
+    target. Counting the rows at and between these values finds the few that
+    can hold it. They are searched again in the same way until there are so
+    few that their values can be read.
     """
-    g = group if group is not None else F.lit(0)
-    v = F.col(value)
-    sizes = {r["_g"]: r["count"] for r in df.groupBy(g.alias("_g")).count().collect()}
-    # Exclusive bounds of the range that holds the target, rows below it and rows in it.
-    todo = {t: (None, None, 0, sizes[t[0]]) for t in targets}
-    found: dict[tuple[int, int], float] = {}
-    while todo:
-        sketches = {}
-        for i, (t, (lo, hi, below, within)) in enumerate(todo.items()):
-            inside = g == F.lit(t[0])
-            inside = inside if lo is None else inside & (v > F.lit(lo))
-            inside = inside if hi is None else inside & (v < F.lit(hi))
-            share = (t[1] - below + 1) / within
-            sketches[t] = F.percentile_approx(F.when(inside, v), share, accuracy).alias(f"q{i}")
-        candidates = dict(zip(todo, df.agg(*sketches.values()).first()))
-        counts = df.agg(
-            *(
-                F.count_if((g == F.lit(t[0])) & test)
-                for t, c in candidates.items()
-                for test in (v < F.lit(c), v == F.lit(c))
-            )
-        ).first()
-        for i, (t, c) in enumerate(candidates.items()):
-            lo, hi, below, within = todo.pop(t)
-            less, equal = counts[2 * i], counts[2 * i + 1]
-            if less <= t[1] < less + equal:
-                found[t] = c
-            elif t[1] < less:
-                todo[t] = (lo, c, below, less - below)
-            else:
-                todo[t] = (c, hi, less + equal, below + within - less - equal)
-    return found
+    if not targets:
+        return {}
+    rows = df.select((group if group is not None else F.lit(0)).cast("int").alias("g"), F.col(value).alias("v"))
+    if sizes is None:
+        sizes = {r.g: r["count"] for r in rows.groupBy("g").count().collect()}
+    wanted = defaultdict(list)
+    for g, position in targets:
+        wanted[g].append(position)
+    if sum(sizes[g] for g in wanted) <= READABLE:
+        counts = rows.where(F.col("g").isin(list(wanted))).groupBy("g", "v").count().orderBy("g", "v").collect()
+        return dict(_at_positions(wanted, ((r.g, r.v, r["count"]) for r in counts)))
+    # Twice the sketch's error to either side.
+    shares = sorted({min(max((round((p + 1) / sizes[g] * accuracy) + side) / accuracy, 0.0), 1.0) for g, p in targets for side in (-3, 3)})
+    sketch = rows.where(F.col("g").isin(list(wanted))).groupBy("g").agg(F.percentile_approx("v", shares, accuracy).alias("c"))
+    near = {r.g: sorted(set(r.c)) for r in sketch.collect()}
+    longest = max(map(len, near.values()))
+    named = [(g, [*c, *[math.inf] * (longest - len(c))]) for g, c in near.items()]
+    # Even places lie between two named values, odd ones at a value.
+    passed = (test.cast("int") for i in range(longest) for test in (F.col("v") > F.col("named")[i], F.col("v") >= F.col("named")[i]))
+    rows = rows.join(F.broadcast(df.sparkSession.createDataFrame(named, "g int, named array<double>")), "g").select("g", "v", sum(passed, F.lit(0)).alias("place"))
+    counts = rows.groupBy("g", "place").count().orderBy("g", "place").collect()
+    found, gaps, sizes = {}, {}, {}
+    below = defaultdict(int)
+    for r in counts:
+        for position in wanted[r.g]:
+            if below[r.g] <= position < below[r.g] + r["count"]:
+                if r.place % 2:
+                    found[r.g, position] = near[r.g][r.place // 2]
+                else:
+                    gap = r.g * 2 * (len(shares) + 1) + r.place
+                    gaps[r.g, position] = gap, position - below[r.g]
+                    sizes[gap] = r["count"]
+        below[r.g] += r["count"]
+    gap = F.col("g") * (2 * (len(shares) + 1)) + F.col("place")
+    inner = exact_order_statistics(rows.where(gap.isin(list(sizes))), "v", list(gaps.values()), gap, accuracy, sizes) if gaps else {}
+    return found | {target: inner[at] for target, at in gaps.items()}
+
+
+def _at_positions(wanted: dict[int, list[int]], counts: Iterable[tuple[int, float, int]]) -> Iterator[tuple[tuple[int, int], float]]:
+    """The values at wanted positions, from sorted groups, values and their counts."""
+    below = defaultdict(int)
+    for g, v, n in counts:
+        yield from (((g, p), v) for p in wanted[g] if below[g] <= p < below[g] + n)
+        below[g] += n
 
 
 def _boundaries(sizes: dict[int, int], parts: int) -> list[tuple[int, int]]:
@@ -138,12 +155,12 @@ def spatial_tiles(
     else:
         total = coords.count()
         xt = _boundaries({0: total}, sx)
-        xs = exact_order_statistics(coords, x, xt, accuracy=accuracy) if xt else {}
+        xs = exact_order_statistics(coords, x, xt, accuracy=accuracy, sizes={0: total})
         slab = _count_above(F.col(x), [xs[t] for t in sorted(xt, key=lambda t: t[1])])
         with_slab_xy = coords.withColumn("_slab", slab)
         sizes = {r["_slab"]: r["count"] for r in with_slab_xy.groupBy("_slab").count().collect()}
         yt = _boundaries(sizes, sy)
-        ys = exact_order_statistics(with_slab_xy, y, yt, group=F.col("_slab"), accuracy=accuracy) if yt else {}
+        ys = exact_order_statistics(with_slab_xy, y, yt, F.col("_slab"), accuracy, sizes)
         ybounds = {}
         for t in sorted(yt):
             ybounds.setdefault(t[0], []).append(ys[t])

@@ -26,7 +26,9 @@ def test_tiles_equal_their_definition(spark, n):
     assert sorted(((r.x, r.y), r.tile_id) for r in got.collect()) == plain_tiles(points)
 
 
-def test_rank_of_a_value_that_holds_half_of_all_rows(spark):
+@pytest.mark.parametrize("readable", [10, 1000, 100_000])
+def test_rank_of_a_value_that_holds_half_of_all_rows(spark, monkeypatch, readable):
+    monkeypatch.setattr(tiling, "READABLE", readable)
     df = spark.range(60_000).selectExpr("if(id % 2 = 0, 500.0D, cast(id as double)) as x").cache()
     values = sorted(r.x for r in df.collect())
     wanted = [(0, k) for k in (0, 499, 500, 10_000, 30_000, 30_400, 59_999)]
