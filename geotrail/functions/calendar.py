@@ -56,3 +56,11 @@ def seconds(ts: str | Column) -> Column:
     days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date"))
     of_day = F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t).cast("double")
     return days * F.lit(86400.0) + of_day
+
+
+def micros(ts: str | Column) -> Column:
+    """Whole microseconds since 1970-01-01 00:00 on the time's own clock."""
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    minutes = days * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")

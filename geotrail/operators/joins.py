@@ -147,12 +147,13 @@ def weighted_density(
 def dense_locations(
     weighted: DataFrame,
     radius: float,
-    k: int,
+    k: int = 0,
     cols: Sequence[str] = ("x", "y"),
     weight_col: str = "n",
     split: int = 4,
+    least: int | None = None,
 ) -> DataFrame:
-    """The weighted locations that can be among the ``k`` densest.
+    """The weighted locations that can be among the ``k`` densest, or hold ``least`` rows around them.
 
     Rows are counted per grid cell of a ``split``-th of the radius. Cells that
     lie wholly within the radius of a cell give every location in it a
@@ -177,8 +178,9 @@ def dense_locations(
         F.sum("_w").alias("_most"), F.sum(F.when(F.col("inside"), F.col("_w")).otherwise(0)).alias("_least")
     )
     bounds = cells.select(*keys).join(bounds, keys)
-    best = bounds.select("_least").orderBy(F.desc("_least")).limit(k).agg(F.count("*"), F.min("_least")).first()
-    least = best[1] if best[0] == k else 0
+    if least is None:
+        best = bounds.select("_least").orderBy(F.desc("_least")).limit(k).agg(F.count("*"), F.min("_least")).first()
+        least = best[1] if best[0] == k else 0
     kept = bounds.where(F.col("_most") >= F.lit(least)).select(*keys)
     return weighted.select("*", *cell).join(kept, keys, "left_semi").drop(*keys)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions import calendar as cal
-from geotrail.functions.geometry import distance
+from geotrail.functions.geometry import distance, in_box
 from geotrail.operators.trips import usable_fixes
 
 FIX = ["trajectory_id", "object_id", "x", "y", "ts"]
@@ -48,6 +48,36 @@ def box_tile(x: str, y: str, low, high, columns: int = 6, rows: int = 5) -> Colu
     return (rows * column + row).cast("int")
 
 
+def tile_passages(fixes: DataFrame, low, high, longest_s: float = 300.0, columns: int = 6, rows: int = 5) -> DataFrame:
+    """Every passage of a trip from one tile of a box into another, with the step's ``ts``.
+
+    Tiles are those of :func:`box_tile`. A step of up to ``longest_s`` between
+    two fixes in the box is followed as a straight line, also through tiles in
+    which it has no fix. Where it meets a corner it goes on to the opposite tile.
+    """
+    (x0, y0), (x1, y1) = low, high
+    t = tracks(fixes).where(in_box(["x", "y"], low, high) & in_box(["next_x", "next_y"], low, high))
+    t = t.where(F.round(cal.seconds("next_ts") - cal.seconds("ts"), 6) <= longest_s)
+    index = lambda c, lo, hi, n: F.least(F.floor(n * (F.col(c) - lo) / (hi - lo)), F.lit(n - 1)).cast("int")
+    t = t.select("*", *(index(f"{p}x", x0, x1, columns).alias(f"{p}column") for p in ("", "next_")), *(index(f"{p}y", y0, y1, rows).alias(f"{p}row") for p in ("", "next_")))
+
+    def met(c: str, place: str, lo: float, hi: float, n: int) -> Column:
+        """How far along the step it meets each line between its ends' columns or rows."""
+        a, b = F.col(place), F.col(f"next_{place}")
+        lines = F.when(a != b, F.sequence(F.least(a, b) + 1, F.greatest(a, b))).otherwise(F.array().cast("array<int>"))
+        return F.transform(lines, lambda k: (lo + k * (hi - lo) / n - F.col(c)) / (F.col(f"next_{c}") - F.col(c)))
+
+    t = t.where("column != next_column or row != next_row").select("*", met("x", "column", x0, x1, columns).alias("_v"), met("y", "row", y0, y1, rows).alias("_h"))
+    t = t.withColumn("_at", F.explode(F.array_distinct(F.concat("_v", "_h"))))
+
+    def tile(passed) -> Column:
+        column = F.col("column") + F.signum(F.col("next_column") - F.col("column")) * F.size(F.filter("_v", passed))
+        row = F.col("row") + F.signum(F.col("next_row") - F.col("row")) * F.size(F.filter("_h", passed))
+        return (column * rows + row).cast("int")
+
+    return t.select(*TRACK, "ts", tile(lambda m: m < F.col("_at")).alias("from_tile"), tile(lambda m: m <= F.col("_at")).alias("to_tile"))
+
+
 def without_spikes(fixes: DataFrame, early: str = "2007-01-01", speed: float = 100.0) -> DataFrame:
     """Distinct fixes with ``reason``: why a row is unfit for analysis, or null.
 

@@ -11,6 +11,7 @@ layout, exported text files) write below the session's output root (see
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from geotrail.functions import calendar
 from geotrail.functions.geometry import in_box, usable
 from geotrail.operators import boxes as B
-from geotrail.operators import movement, search, tiling, trips, zones
+from geotrail.operators import clusters, movement, outlines, quadtree, search, tiling, trips, zones
 from geotrail.operators import joins as J
 from geotrail.operators.joins import distance_join, knn_join
 from geotrail.operators.sampling import take_exactly
@@ -238,6 +239,24 @@ def od_flows_by_hour(spark, tables):
     return inside.groupBy(calendar.hour("start_ts").alias("hour"), tile("start"), tile("end")).agg(F.count(F.lit(1)).alias("trips"))
 
 
+def tile_crossings(spark, tables):
+    """Passages between tiles of the study area by hour, and the trips that made them."""
+    passed = movement.tile_passages(_fixes(spark, tables), K.STUDY_LOW, K.STUDY_HIGH)
+    # Trips are counted per trip first, so that no busy border gathers its trips in one task.
+    each = passed.groupBy("from_tile", "to_tile", calendar.hour("ts").alias("hour"), "trajectory_id").agg(F.count(F.lit(1)).alias("n"))
+    return each.groupBy("from_tile", "to_tile", "hour").agg(F.sum("n").alias("crossings"), F.count(F.lit(1)).alias("trips"))
+
+
+def simplified_tracks(spark, tables):
+    """Fixes that draw every trip to within 10 units."""
+    return outlines.simplified_tracks(_fixes(spark, tables))
+
+
+def activity_areas(spark, tables):
+    """The convex polygon in which each object moves inside the study area."""
+    return outlines.convex_areas(box_range(spark, tables))
+
+
 def clean_fixes(spark, tables):
     """Fixes fit for analysis; they and the removed ones are written, with reasons."""
     out = fresh_path(spark, "clean_fixes")
@@ -258,6 +277,11 @@ def hotspot_zones(spark, tables):
     return zones.busy_zones(box_range(spark, tables), 100.0, 5, "object_id")
 
 
+def density_clusters(spark, tables):
+    """Locations of the study area as core, border or noise of dense clusters."""
+    return clusters.density_clusters(box_range(spark, tables))
+
+
 def hotspots_literal(spark, tables):
     return Q.hotspots(_fixes(spark, tables), months=(2, 6), literal_minutes=True)
 
@@ -522,21 +546,34 @@ def merged_fixes(spark: SparkSession, out: str, before: int | None = None) -> Da
     return stored.join(latest, ["month", "version"]).drop("version")
 
 
-def merge_fix_batches(spark, tables, n_batches: int = 3):
-    """Merge the raw files in the order of their names, in ``n_batches`` steps."""
-    lines = _lines(spark, tables)
-    out = fresh_path(spark, "merge_fix_batches")
+def deliveries(lines: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+    """Raw lines in ``n_batches`` parts of about equally many files, in the order of their names."""
     names = lines.select("file_name").distinct()
     size = -(-names.count() // n_batches)
     done = F.lit(False)
     for batch in range(n_batches):
         last = names.orderBy("file_name").limit(size * (batch + 1)).agg(F.max("file_name")).first()[0]
         upto = F.col("file_name") <= F.lit(last)
-        merged = merge_batch(spark, lines.where(upto & ~done), out, batch)
+        yield lines.where(upto & ~done)
         done = upto
+
+
+def merge_fix_batches(spark, tables, n_batches: int = 3):
+    """Merge the raw files in the order of their names, in ``n_batches`` steps."""
+    out = fresh_path(spark, "merge_fix_batches")
+    for batch, lines in enumerate(deliveries(_lines(spark, tables), n_batches)):
+        merged = merge_batch(spark, lines, out, batch)
     return merged.select(*FIX_COLUMNS, "first_file", "n_copies")
 
 
+def grow_tile_layout(spark, tables, n_batches: int = 3):
+    """Add the raw files to a layout that splits its tiles as they fill; returns the tiles with fixes."""
+    out = fresh_path(spark, "grow_tile_layout")
+    for lines in deliveries(_lines(spark, tables), n_batches):
+        tiles = quadtree.add_batch(fix_lines.ingest_fix_lines(lines), out, K.STUDY_LOW, K.STUDY_HIGH)
+    return tiles.where("n_fixes > 0").select("tile", "n_fixes", *quadtree.BOX)
+
+
 def load_pois(spark, tables):
     """One row per POI id, written and read back."""
     out = _slot(spark, "load_pois", tables)
