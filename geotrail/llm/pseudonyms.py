@@ -23,7 +23,7 @@ COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})
 
 # Kinds in the order in which they are tried at a place of the text.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "date": r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}(?=T\d|(?![\w-]))|(?<!\d[./])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?=T\d|(?![\w-]|[./]\d)))",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -34,6 +34,8 @@ PATTERNS["phone"] = rf"(?<!\w)(?:{LOCAL}|\+\d(?:(?:[ ./-]{{1,3}}(?!{_OTHER}))?\(
 # A run of groups of digits, up to where another kind begins; card numbers are looked for within.
 PATTERNS["card"] = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{'|'.join(PATTERNS.values())})\d++(?!\w))*+"
 CARD_DIGITS = (13, 19)
+# Digit groups whose replacements are joined at a time, so that long runs are not copied for each.
+JOINED = 200
 ANY = "|".join(PATTERNS.values())
 # The Gregorian calendar repeats after 400 years, which have 773 * 189 days.
 FIRST_DAY, DAYS = "1700-01-01", (773, 189)
@@ -124,8 +126,14 @@ def cards_replaced(run: Column, key: str) -> Column:
         )
         return F.when(i < acc["next"], acc).otherwise(F.transform(F.array(card), taken)[0])
 
+    def joined(groups: Column, acc: Column, first: Column) -> Column:
+        last = F.least(first + JOINED, F.size(groups)) - 1
+        start = F.struct(F.lit("").alias("new"), acc["times"].alias("times"), acc["next"].alias("next"))
+        part = F.aggregate(F.sequence(first, last), start, lambda inner, i: step(groups, inner, i))
+        return F.transform(F.array(part), lambda p: F.struct(F.concat(acc["new"], p["new"]).alias("new"), p["times"].alias("times"), p["next"].alias("next")))[0]
+
     start = F.struct(F.lit("").alias("new"), F.lit(0).alias("times"), F.lit(0).alias("next"))
-    replaced = lambda groups: F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, lambda acc, i: step(groups, acc, i))
+    replaced = lambda groups: F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1, F.lit(JOINED)), start, lambda acc, i: joined(groups, acc, i))
     return F.transform(F.array(F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))), replaced)[0]
 
 

@@ -9,6 +9,7 @@ told from words by how frequent their letters are in languages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ ENTROPY = "entropy"
 KINDS = [*FORMATS, ENTROPY]
 
 WINDOW = 20
+# Long strings are scanned in pieces, as finding a place in a string takes longer the farther in it lies.
+PIECE = 256
 # An equals sign parts a name from its value, and belongs to a string only as padding at its end.
 CANDIDATE = r"[A-Za-z0-9+/_-]{18,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 # Character classes, tried in order, and the bits per character from which a window is random.
@@ -43,7 +46,7 @@ RARE = 4.8
 # Harmless strings that look random: UUIDs, paths and names of several words, and documented placeholders.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?[A-Za-z]*(?:[/_-]+[A-Za-z]*)+$",
+    r"^/?[A-Za-z]*+(?:[/_-]++[A-Za-z]*+)++$",
     r"(?i)example|placeholder|change_?me|x{6}|0{8}|abcdefgh|12345678",
 ]
 
@@ -72,31 +75,55 @@ def located(text: Column, pattern: str, group: int, least: int, rank: int) -> Co
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def _count(window: Column, char: Column) -> Column:
-    return F.length(window) - F.length(F.replace(window, char, F.lit("")))
-
-
-def _weight(count: Column) -> Column:
-    return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often it stands in there."""
+    return F.transform(F.array(value), use)[0]
 
 
 def random_part(string: Column, threshold: Column, window: int = WINDOW) -> Column:
     """First and last start of a window whose entropy reaches ``threshold``.
 
+    Each piece of the string is scanned behind the end of the one before it, so
+    that every window lies in just one of them.
+    """
+    tail = lambda pieces, i: F.when(i > 0, F.right(F.get(pieces, i - 1), F.lit(window - 1))).otherwise("")
+    joined = lambda pieces: F.transform(pieces, lambda p, i: F.concat(tail(pieces, i), p))
+
+    def scanned(string: Column, i: Column) -> Column:
+        at = F.when(i > 0, i * PIECE - (window - 1)).otherwise(0)
+        return bound(_hot_windows(string, threshold, window), lambda hot: F.struct((at + hot["first"]).alias("first"), (at + hot["last"]).alias("last")))
+
+    ends = lambda found: F.struct(F.array_min(found["first"]).alias("first"), F.array_max(found["last"]).alias("last"))
+    pieces = F.regexp_extract_all(string, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return bound(F.transform(bound(pieces, joined), scanned), ends)
+
+
+def _hot_windows(string: Column, threshold: Column, window: int) -> Column:
+    """First and last start of a window with enough entropy in a short string.
+
     The entropy of a window of ``w`` characters is ``log2(w) - s / w``, where
     ``s`` sums ``c * log2(c)`` over the counts ``c`` of its characters.
     """
+    worth = [c * log2(c) if c else 0.0 for c in range(window + 1)]
+    # What one more character adds, by how many there are.
+    more = F.array(*(F.lit(b - a) for a, b in zip(worth, worth[1:])))
+    count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
-    def step(acc: Column, i: Column) -> Column:
+    def moved(acc: Column, i: Column, part: Column) -> Column:
+        """``part`` has the characters of both windows, the leaving and the entering one at its ends."""
         full = i > window
-        before = F.substring(string, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        leaves = F.when(full, _count(before, F.substring(before, F.lit(1), F.lit(1)))).otherwise(0)
-        rest = F.when(full, F.substring(before, F.lit(2), F.lit(window))).otherwise(before)
-        enters = _count(rest, F.substring(string, i, F.lit(1)))
-        s = acc["s"] - _weight(leaves) + _weight(leaves - 1) - _weight(enters) + _weight(enters + 1)
-        hot = (i >= window) & (F.log2(F.lit(window)) - s / window >= threshold)
-        start = F.when(hot, i - window)
-        return F.struct(s.alias("s"), F.coalesce(acc["first"], start).alias("first"), F.coalesce(start, acc["last"]).alias("last"))
+        stays = F.substring(part, F.when(full, 2).otherwise(1), F.length(part) - F.when(full, 2).otherwise(1))
+        leaves = lambda rest: F.when(full, more[count(rest, F.left(part, F.lit(1)))]).otherwise(0.0)
+        return acc["s"] + bound(stays, lambda rest: more[count(rest, F.right(part, F.lit(1)))] - leaves(rest))
+
+    def step(acc: Column, i: Column) -> Column:
+        part = F.substring(string, F.greatest(i - window, F.lit(1)), F.least(i, F.lit(window + 1)))
+
+        def judged(s: Column) -> Column:
+            start = F.when((i >= window) & (log2(window) - s / window >= threshold), i - window)
+            return F.struct(s.alias("s"), F.coalesce(acc["first"], start).alias("first"), F.coalesce(start, acc["last"]).alias("last"))
+
+        return bound(bound(part, lambda p: moved(acc, i, p)), judged)
 
     none = F.lit(None).cast("int")
     return F.aggregate(F.sequence(F.lit(1), F.length(string)), F.struct(F.lit(0.0).alias("s"), none.alias("first"), none.alias("last")), step)
@@ -119,7 +146,8 @@ def random_strings(text: Column, rank: int) -> Column:
 
     def part(c: Column) -> Column:
         threshold = F.coalesce(*(F.when(bare(c).rlike(p), F.lit(t)) for _, p, t in CLASSES))
-        return F.struct(c["span"]["start"].alias("start"), random_part(c["string"], threshold).alias("part"))
+        found = bound(threshold, lambda t: random_part(c["string"], t))
+        return F.struct(c["span"]["start"].alias("start"), found.alias("part"))
 
     hot = F.filter(F.transform(wanted, part), lambda c: c["part"]["first"].isNotNull())
     spans = F.transform(
