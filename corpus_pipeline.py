@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from geotrail.llm import decontamination, packing, quality, secrets, simhash
 from geotrail.workspace import fresh_path
 
+SHORTEST_ITEM = 5
+
 
 def set_aside(docs: DataFrame) -> DataFrame:
     """The text beside a struct of all other columns, which so never clash with an operator's own."""
@@ -35,19 +37,29 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows with the same id are one document, and one of them stays. Documents
-    without an id have no place in that order, and all stay.
+    Of repeated rows one stays. Different texts under one id are documents of
+    their own: each stays unless it is a near-duplicate of another. Documents
+    without an id have no place in the order of ids, and all stay.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("document"), key.alias("key"))
+    kept = rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
     return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that repeat no passage of a test item; null and empty texts repeat none."""
-    found = decontamination.overlaps(set_aside(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), clean=True)
-    return restored(found.filter("n_hit = 0"), docs)
+    """Cut passages of test items out of the texts, and count the characters anew.
+
+    A document that consists of such passages by half or more goes. Items of
+    under ``SHORTEST_ITEM`` words are common phrases and mark nothing. Null and
+    empty texts repeat no passage and stay, like repeated rows.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontamination.overlaps(set_aside(docs), items, clean=True, shortest=SHORTEST_ITEM)
+    rest = restored(found.filter("n_hit = 0 or 2 * n_hit < n_words"), docs)
+    return rest.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ def words(text: str | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Word windows of test items: ``window`` words, or a shorter item whole."""
+    """Word windows of test items: ``window`` words, or an item of at least ``shortest`` whole."""
 
-    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int, shortest: int = 1):
         self.vocabulary: dict[bytes, int] = {}
         self.items: dict[bytes, set[str | None]] = {}
         hashes: dict[int, set[int]] = {}
@@ -38,7 +38,7 @@ class WindowSet:
         for item, text in items:
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)], np.uint64)
             size = min(window, len(ids))
-            for i in range(len(ids) - size + 1 if size else 0):
+            for i in range(len(ids) - size + 1 if len(ids) >= shortest else 0):
                 part = ids[i : i + size]
                 self.items.setdefault(part.tobytes(), set()).add(item)
                 hashes.setdefault(size, set()).add(int((part * self.weights[:size]).sum()))
@@ -73,12 +73,12 @@ def without(text: str, hit: np.ndarray) -> str:
     return b"".join([*out, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
-def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, set_chars: int = SET_CHARS, clean: bool = False) -> DataFrame:
+def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, set_chars: int = SET_CHARS, clean: bool = False, shortest: int = 1) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` and the ``items`` found in each text.
 
     ``items`` has ``item_id, text``. A document word is hit if it lies inside
     an occurrence of ``window`` consecutive words of an item; an item of fewer
-    words counts whole, one of none never. ``items`` are the ids, as strings in
+    words counts whole, one of fewer than ``shortest`` never. ``items`` are the ids, as strings in
     order; an item without an id still marks words. Null texts have no words,
     and repeated rows are judged one by one. ``text`` is left out of the
     result, unless ``clean`` asks for it without the hit words. Columns of
@@ -99,7 +99,7 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, set_chars:
         out = [f for f in df.schema if f.name not in left_out]
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared, cut=clean and k == sets - 1, names=[f.name for f in out]) -> Iterator[pa.RecordBatch]:
-            known = WindowSet(shared.value, window)
+            known = WindowSet(shared.value, window, shortest)
             for batch in batches:
                 new: dict[str, list] = {"n_words": [], "n_hit": [], "items": [], "_hit": [], "text": []}
                 for text, before, old in zip(batch.column("text"), batch.column("items"), batch.column("_hit")):

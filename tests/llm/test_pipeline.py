@@ -32,8 +32,8 @@ def corpus(spark, tmp_path_factory):
 
 def test_only_clean_documents_are_packed(spark, corpus):
     rows = corpus_pipeline.run(spark, corpus).collect()
-    # All clean texts, one of the copies, and the one that had a secret.
-    assert sorted({r.doc_id for r in rows}) == [*range(21), 24]
+    # All clean texts, one of the copies, and those that had a test passage or a secret.
+    assert sorted({r.doc_id for r in rows}) == [*range(21), 23, 24]
     assert all(r.length <= 1024 for r in rows)
 
 
@@ -44,6 +44,26 @@ def test_secrets_are_masked_and_texts_measured_again(spark, corpus):
     assert all(after[i].text == before[i].text for i in before if i != 24)
 
 
+def test_test_passages_are_cut_and_copied_items_go(spark, tmp_path):
+    rng = random.Random(14)
+    item, short, before, after = prose(rng, 40), prose(rng, 2), prose(rng, 60), prose(rng, 60)
+    spark.createDataFrame([("long", item), ("short", short)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{before} {item} {after}", f"see {item} there", f"{before} {short} {after}", item]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], DOCS)
+    left = {r.doc_id: r for r in corpus_pipeline.benchmark_decontamination(spark, docs, str(tmp_path)).collect()}
+    assert sorted(left) == [0, 2] and left[2].text == texts[2]
+    assert left[0].text.split() == f"{before} {after}".split() and left[0].n_chars == len(left[0].text)
+
+
+def test_different_texts_under_one_id_all_stay(spark, corpus):
+    rng = random.Random(15)
+    a, b, c = (prose(rng, 90) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, b), (2, c), (3, a)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], DOCS)
+    left = corpus_pipeline.near_duplicates(spark, docs, corpus).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted([(1, a), (1, b), (2, c)])
+
+
 def test_stages_take_odd_rows_and_clashing_columns(spark, corpus):
     names = ["body", "document", "n_words", "n_hit", "items", "_hit", "fail_bits", "secrets", "fp", "component_id", "ids", "_group"]
     text, other = prose(random.Random(12), 90), prose(random.Random(13), 90)
