@@ -14,18 +14,15 @@ shuffled join otherwise; AQE's skew handling splits hot cells.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.geometry import distance, grid_cell, padded_cell_size, usable
-from geotrail.operators.tiling import tile_boxes
+from geotrail.operators.quadtree import quarters
 
 
 def _rename_clashes(left: DataFrame, right: DataFrame, right_cols: Sequence[str], suffix: str):
@@ -191,38 +188,30 @@ def _middle(df: DataFrame, cols: Sequence[str]) -> list[tuple[float, float]]:
     return [(lo, max(hi, lo + 1e-9)) for lo, hi in found]
 
 
-def _tile(cols: Sequence[str], middle: Sequence[tuple[float, float]], per_axis: int) -> Column:
-    """Tile of an even grid over the middle; all that lies beyond is in edge tiles."""
-    tile = F.lit(0)
-    for c, (lo, hi) in zip(cols, middle):
-        index = F.floor((F.col(c) - lo) * per_axis / (hi - lo))
-        tile = tile * (per_axis + 2) + F.least(F.greatest(index, F.lit(-1)), F.lit(per_axis)) + 1
-    return tile.cast("int")
+def _cells_in_reach(points: DataFrame, cells: DataFrame, key: Sequence[str], cols: Sequence[str], need: int, depth: int) -> DataFrame:
+    """``points`` with each ``_cell`` that can hold one of a point's ``need`` nearest rows.
 
-
-def _tiles_in_reach(tiles: Sequence[Row], cols: Sequence[str], need: int) -> Column:
-    """Ids of the tiles that can hold one of a point's ``need`` nearest rows.
-
-    Row counts and farthest corners of the tiles bound the distance within
-    which ``need`` rows lie; tiles that begin beyond it are left out.
+    ``cells`` has the name, row count ``n`` and bounding box of every quadtree
+    cell of ``depth``. The search goes from coarse cells to fine ones. At each
+    level, row counts and farthest corners bound the distance within which
+    ``need`` rows lie, and cells that begin beyond it are left with all that is in them.
     """
-    ids = np.array([t.tile_id for t in tiles], np.int32)
-    rows = np.array([t.n_fixes for t in tiles])
-    low = np.array([(t.min_x, t.min_y) for t in tiles])
-    high = np.array([(t.max_x, t.max_y) for t in tiles])
-
-    @F.pandas_udf("array<int>")
-    def reach(x: pd.Series, y: pd.Series) -> pd.Series:
-        found = []
-        for point in np.stack([x, y], axis=1):
-            nearest = np.hypot(*np.maximum(np.maximum(low - point, point - high), 0).T)
-            farthest = np.hypot(*np.maximum(np.abs(low - point), np.abs(high - point)).T)
-            order = np.argsort(farthest)
-            bound = farthest[order[np.searchsorted(np.cumsum(rows[order]), need)]]
-            found.append(ids[nearest <= bound * (1 + 1e-9)])
-        return pd.Series(found)
-
-    return reach(*cols)
+    x, y = map(F.col, cols)
+    out = lambda c, lo, hi: F.greatest(F.col(lo) - c, c - F.col(hi), F.lit(0.0))
+    across = lambda c, lo, hi: F.greatest(F.abs(F.col(lo) - c), F.abs(c - F.col(hi)))
+    nearest, farthest = (F.hypot(f(x, "_x0", "_x1"), f(y, "_y0", "_y1")) for f in (out, across))
+    inward = Window.partitionBy(*key).orderBy("_far", "_cell").rowsBetween(Window.unboundedPreceding, 0)
+    enough = F.min(F.when(F.col("_rows") >= need, F.col("_far"))).over(Window.partitionBy(*key))
+    found = points.withColumn("_in", F.lit(""))
+    for d in range(2, depth + 1, 2):
+        level = cells.groupBy(F.left("_cell", F.lit(d)).alias("_cell")).agg(
+            F.sum("_n").alias("_n"), *(F.min(c).alias(c) for c in ("_x0", "_y0")), *(F.max(c).alias(c) for c in ("_x1", "_y1"))
+        )
+        parts = found.join(level.withColumn("_in", F.left("_cell", F.lit(d - 2))), "_in")
+        parts = parts.withColumns({"_near": nearest, "_far": farthest}).withColumn("_rows", F.sum("_n").over(inward))
+        reached = parts.withColumn("_bound", enough).where(F.col("_near") <= F.col("_bound") * (1 + 1e-9))
+        found = reached.select(*points.columns, F.col("_cell").alias("_in"))
+    return found.withColumnRenamed("_in", "_cell")
 
 
 def knn_join(
@@ -234,20 +223,19 @@ def knn_join(
     right_cols: Sequence[str] = ("x", "y"),
     tie_break: Sequence[str | Column] = (),
     start_radius: float | None = None,
-    growth: float = 3.0,
-    tiles_per_axis: int = 32,
+    rows_per_cell: int = 64,
     suffix: str = "_right",
     replicate: str = "left",
 ) -> DataFrame:
     """For each left row, the ``k`` nearest right rows, ranked 1..k.
 
     ``left_key`` must identify left rows. Rows with null or non-finite
-    coordinates are ignored on both sides. First distance joins at a radius
-    that suits the dense middle of the data, and a few times as much, settle
-    most left rows: one with ``min(k, right rows)`` matches is final, because
-    every unseen right row is farther. The right rows are then cut into tiles,
-    and each row that is left, however far off, meets only the tiles that can
-    hold its nearest.
+    coordinates are ignored on both sides. First a distance join at a radius
+    that suits the dense middle of the data settles many left rows: one with
+    ``min(k, right rows)`` matches is final, because every unseen right row is
+    farther. The right rows are then cut into quadtree cells of about
+    ``rows_per_cell`` rows, however many rows there are, and each row that is
+    left, however far off, meets only the cells that can hold its nearest.
     Per-key ranking uses ``row_number() <= k``, which Spark runs as a partial
     top-k before the shuffle, so a key with many matches never gathers them
     in one task.
@@ -277,7 +265,6 @@ def knn_join(
         ).withColumn("distance", F.lit(0.0)).select(*out_cols)
 
     middle = _middle(right_u, right_cols)
-    width = min(hi - lo for lo, hi in middle) / tiles_per_axis
     area = math.prod(hi - lo for lo, hi in middle)
     # Expected to hold about 4k rows in the middle of the data.
     radius = start_radius or max(math.sqrt(4.0 * k * area / (math.pi * 0.81 * n_right)), 1e-9)
@@ -287,15 +274,19 @@ def knn_join(
         rank = F.row_number().over(Window.partitionBy(*left_key).orderBy(*order))
         return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(*out_cols)
 
-    pending, pieces = left_u, []
-    while not pieces or radius < width:
-        near = nearest(distance_join(pending, renamed_right, radius, left_cols, rcols, replicate=replicate)).checkpoint()
-        settled = near.groupBy(*left_key).agg(F.max("rank").alias("_m")).where(F.col("_m") >= need).select(*left_key)
-        pieces.append(near.join(settled, list(left_key), "left_semi"))
-        pending = pending.join(settled, list(left_key), "left_anti").checkpoint()
-        radius *= growth
-    tiled = renamed_right.withColumn("_tile", _tile(rcols, middle, tiles_per_axis))
-    tiles = tile_boxes(tiled.withColumnRenamed("_tile", "tile_id"), cols=rcols).collect()
-    rest = pending.select("*", F.explode(_tiles_in_reach(tiles, left_cols, need)).alias("_tile"))
-    pieces.append(nearest(rest.join(tiled, "_tile").withColumn("distance", distance(left_cols, rcols))))
-    return functools.reduce(DataFrame.unionByName, pieces)
+    near = nearest(distance_join(left_u, renamed_right, radius, left_cols, rcols, replicate=replicate)).checkpoint()
+    settled = near.groupBy(*left_key).agg(F.max("rank").alias("_m")).where(F.col("_m") >= need).select(*left_key)
+    near = near.join(settled, list(left_key), "left_semi")
+    pending = left_u.join(settled, list(left_key), "left_anti").checkpoint()
+
+    # Two digits a level; 12 digits are 16 million cells.
+    depth = min(max(2 * math.ceil(math.log(max(n_right / rows_per_cell, 1), 16)), 2), 12)
+    rx, ry = (F.col(c) for c in rcols)
+    cell = quarters(rx, ry, [lo for lo, _ in middle], [hi for _, hi in middle], depth)
+    dealt = renamed_right.withColumn("_cell", cell)
+    cells = dealt.groupBy("_cell").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(rx).alias("_x0"), F.min(ry).alias("_y0"), F.max(rx).alias("_x1"), F.max(ry).alias("_y1")
+    ).checkpoint()
+    rest = _cells_in_reach(pending, cells, left_key, left_cols, need, depth)
+    far = nearest(rest.join(dealt, "_cell").withColumn("distance", distance(left_cols, rcols)))
+    return near.unionByName(far)

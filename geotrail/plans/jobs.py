@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from geotrail.functions import calendar
 from geotrail.functions.geometry import in_box, usable
 from geotrail.operators import boxes as B
-from geotrail.operators import clusters, movement, outlines, quadtree, search, tiling, trips, zones
+from geotrail.operators import clusters, movement, outlines, privacy, quadtree, routes, search, tiling, trips, zones
 from geotrail.operators import joins as J
 from geotrail.operators.joins import distance_join, knn_join
 from geotrail.operators.sampling import take_exactly
@@ -257,6 +257,16 @@ def activity_areas(spark, tables):
     return outlines.convex_areas(box_range(spark, tables))
 
 
+def similar_trips(spark, tables):
+    """Pairs of trips with at least 0.3 of their cells in common, inside the study area."""
+    return routes.similar_trips(box_range(spark, tables))
+
+
+def publishable_density(spark, tables):
+    """The study area in tiles as fine as possible that each show ten people or more."""
+    return privacy.publishable_tiles(_fixes(spark, tables), K.STUDY_LOW, K.STUDY_HIGH)
+
+
 def clean_fixes(spark, tables):
     """Fixes fit for analysis; they and the removed ones are written, with reasons."""
     out = fresh_path(spark, "clean_fixes")
@@ -291,8 +301,8 @@ def hotspot_radius_sweep(spark, tables):
 
 
 def approx_hotspots(spark, tables):
-    """Hotspot top 20. Cell counts leave few candidates, which are counted exactly."""
-    return Q.hotspots(_fixes(spark, tables))
+    """Hotspot top 20 with counts estimated to within 5 %."""
+    return Q.approx_hotspots(_fixes(spark, tables))
 
 
 # -- POI popularity -------------------------------------------------------------------------
@@ -326,6 +336,14 @@ def poi_monthly_visitors(spark, tables):
     return Q.poi_monthly_visitors(_pois(spark, tables), _fixes(spark, tables))
 
 
+def poi_catchment(spark, tables):
+    return Q.poi_catchment(_pois(spark, tables), _fixes(spark, tables))
+
+
+def amenity_hours(spark, tables):
+    return Q.amenity_hours(_pois(spark, tables), _fixes(spark, tables))
+
+
 def poi_visitors_approx(spark, tables):
     return Q.poi_visitors_approx(_pois(spark, tables), _fixes(spark, tables))
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions import calendar as cal
-from geotrail.functions.geometry import in_box, in_circle, is_finite, usable
-from geotrail.operators.joins import distance_join, weighted_density
+from geotrail.functions.geometry import distance, in_box, in_circle, is_finite, usable
+from geotrail.operators.joins import dense_locations, distance_join, weighted_density
+from geotrail.operators.quantiles import group_quantiles
 from geotrail.operators.trips import contained_trips, endpoint_rows, trip_endpoints
 from geotrail.plans import constants as K
 
@@ -296,6 +297,42 @@ def hotspots(
     return _top_locations(density, k)
 
 
+def approx_hotspots(
+    fixes: DataFrame,
+    radius: float = K.VISIT_RADIUS,
+    months: tuple[int, int] = (2, 6),
+    k: int = K.HOTSPOT_COUNT,
+    split: int = 64,
+    error: float = 0.025,
+) -> DataFrame:
+    """Estimated top ``k`` of :func:`hotspots`, from the fixes per small grid cell.
+
+    Cells have a ``split``-th of the radius. Those wholly within the radius of
+    a location bound its count from below, and all that the circle touches
+    bound it from above; the estimate is the middle. Where the bounds lie so
+    far apart that it could be wrong by more than ``error``, fixes are counted.
+    Each location returned then has at least ``1 - 2 * error`` of the true
+    ``k``-th largest count.
+    """
+    s = _timed(fixes).where(cal.month("ts").between(*months)).select("x", "y")
+    places = s.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+    likely = dense_locations(places, radius, k, weight_col="w").select("x", "y")
+    size = radius / split
+    middle = [((F.floor(F.col(c) / size) + 0.5) * size).alias(f"cell_{c}") for c in ("x", "y")]
+    cells = places.groupBy(*middle).agg(F.sum("w").alias("w"))
+    # No point of a cell is farther from its middle than this.
+    slack = size * 0.7072
+    near = distance_join(likely, cells, radius + slack, right_cols=["cell_x", "cell_y"])
+    bounds = near.groupBy("x", "y").agg(
+        F.sum("w").alias("most"), F.sum(F.when(F.col("distance") <= radius - slack, F.col("w")).otherwise(0)).alias("least")
+    )
+    close = F.col("most") - F.col("least") <= 2 * error * F.col("least")
+    estimated = bounds.where(close).select("x", "y", F.floor((F.col("most") + F.col("least")) / 2).alias("n_fixes"))
+    other = places.select(F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), "w")
+    counted = distance_join(bounds.where(~close).select("x", "y"), other, radius, right_cols=["cell_x", "cell_y"])
+    return _top_locations(estimated.unionByName(counted.groupBy("x", "y").agg(F.sum("w").alias("n_fixes"))), k)
+
+
 def hotspot_radius_sweep(
     fixes: DataFrame,
     radii: Sequence[float] = (50.0, 100.0, 200.0, 500.0),
@@ -410,6 +447,38 @@ def poi_monthly_visitors(pois: DataFrame, fixes: DataFrame, radius: float = K.VI
     )
 
 
+def poi_catchment(pois: DataFrame, fixes: DataFrame, radius: float = K.VISIT_RADIUS) -> DataFrame:
+    """How far from a POI the trips of its visitors start, per month.
+
+    A trip counts once per POI and month, with the distance to its first fix.
+    """
+    starts = trip_endpoints(fixes).select("trajectory_id", "start_x", "start_y")
+    f = _timed(fixes).select("trajectory_id", "x", "y", cal.year("ts").alias("year"), cal.month("ts").alias("month")).distinct()
+    p = usable_pois(pois).select("poi_id", F.col("x").alias("poi_x"), F.col("y").alias("poi_y"))
+    near = distance_join(p, f, radius, ["poi_x", "poi_y"], ["x", "y"])
+    each = near.select("poi_id", "poi_x", "poi_y", "year", "month", "trajectory_id").distinct().join(starts, "trajectory_id")
+    each = each.withColumn("far", distance(["poi_x", "poi_y"], ["start_x", "start_y"]))
+    shares = {"median_distance": (1, 2), "p90_distance": (9, 10)}
+    found = group_quantiles(each, ["poi_id", "year", "month"], "far", shares, width=radius)
+    return found.select("poi_id", "year", "month", F.col("n").alias("trips"), *shares)
+
+
+def amenity_hours(pois: DataFrame, fixes: DataFrame, radius: float = K.VISIT_RADIUS) -> DataFrame:
+    """People at each kind of place by hour of day.
+
+    A POI's kind is the first ``amenity`` or ``shop`` tag in its description.
+    ``presences`` counts each object once per date and hour of day.
+    """
+    tag = r"(?is)^ *(?:amenity|shop) *= *([^ ].*?) *$"
+    kinds = F.filter(F.transform(F.split("description", ";"), lambda t: F.regexp_extract(t, tag, 1)), lambda k: k != "")
+    p = pois.where(usable(["x", "y"])).select(F.lower(F.get(kinds, F.lit(0))).alias("kind"), F.col("x").alias("poi_x"), F.col("y").alias("poi_y"))
+    p = p.where("kind is not null").distinct()
+    f = _timed(fixes).select("object_id", "x", "y", F.to_date("ts").alias("day"), cal.hour("ts").alias("hour")).distinct()
+    seen = distance_join(p, f, radius, ["poi_x", "poi_y"], ["x", "y"]).select("kind", "hour", "object_id", "day").distinct()
+    each = seen.groupBy("kind", "hour", "object_id").agg(F.count(F.lit(1)).alias("days"))
+    return each.groupBy("kind", "hour").agg(F.sum("days").alias("presences"), F.count(F.lit(1)).alias("objects"))
+
+
 def poi_visitors_approx(
     pois: DataFrame, fixes: DataFrame, radius: float = K.VISIT_RADIUS, lg_config_k: int = 14
 ) -> DataFrame:

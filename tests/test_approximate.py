@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from geotrail.plans import jobs
+from geotrail.plans import questions as Q
+from geotrail.plans import sql as reference_sql
+from tests.compare import duck
 
 
 def test_approx_occupancy_within_two_percent(spark, data_dir):
@@ -51,3 +54,27 @@ def test_plot_sample_and_capped_read_counts(spark, data_dir):
     assert valid.count() >= 0
     assert jobs.read_fixes_capped(spark, tables, n=500).count() == min(500, total_valid)
     assert jobs.read_fixes_capped(spark, tables).count() == total_valid
+
+
+def test_approx_hotspots_within_their_error(spark, data_dir):
+    fixes = spark.read.parquet(f"{data_dir}/sf0.01/fixes.parquet")
+    exact = {(r.x, r.y): r.n_fixes for r in Q.hotspots(fixes, k=100_000).collect()}
+    least = sorted(exact.values(), reverse=True)[19]
+    # Coarser cells leave wider bounds, so that some locations are counted.
+    for split in (64, 16):
+        got = Q.approx_hotspots(fixes, split=split).orderBy("rank").collect()
+        assert [r.rank for r in got] == list(range(1, 21))
+        assert [r.n_fixes for r in got] == sorted((r.n_fixes for r in got), reverse=True)
+        for r in got:
+            assert abs(r.n_fixes - exact[r.x, r.y]) <= 0.05 * exact[r.x, r.y] and exact[r.x, r.y] >= 0.95 * least
+
+
+def test_similar_trips_are_exact_and_nearly_all_found(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_dir}/{folder}"
+        expected = {(a, b): s for a, b, s in duck(tables).sql(reference_sql.load("similar_trips")).fetchall()}
+        got = [tuple(r) for r in jobs.similar_trips(spark, tables).collect()]
+        found = {(a, b): s for a, b, s in got}
+        assert len(found) == len(got) and found.keys() <= expected.keys()
+        assert all(abs(s - expected[p]) < 1e-9 for p, s in found.items())
+        assert len(found) >= 0.9 * len(expected)
