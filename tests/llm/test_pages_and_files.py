@@ -63,7 +63,10 @@ def test_no_pages_no_records(spark, tmp_path):
 def test_hosts_paths_and_rules(spark):
     cases = {
         "https://Blog.Example.ORG/es/x?q=/en/#f": ("blog.example.org", "/es/x", "example.org/es/", "block"),
-        "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "allow"),
+        "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
+        "http://blog.example.org/en/1": ("blog.example.org", "/en/1", "example.org/en/1", "block"),
+        "http://example.org/en/21": ("example.org", "/en/21", "org/", "allow"),
+        "http://a.com/fr/1": ("a.com", "/fr/1", "com/fr/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://a.com/de/1": ("a.com", "/de/1", "com/de/", "block"),
         "http://a.com?x=/fr/": ("a.com", "", None, "allow"),
