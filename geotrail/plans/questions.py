@@ -10,12 +10,13 @@ reports can be reproduced.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions import calendar as cal
-from geotrail.functions.geometry import distance, in_box, in_circle, is_finite, usable
+from geotrail.functions.geometry import distance, grid_cell, in_box, in_circle, is_finite, usable
 from geotrail.operators.joins import dense_locations, distance_join, weighted_density
 from geotrail.operators.quantiles import group_quantiles
 from geotrail.operators.trips import contained_trips, endpoint_rows, trip_endpoints
@@ -498,6 +499,34 @@ def poi_visitors_approx(
     )
 
 
+def likely_recurrent(pois: DataFrame, fixes: DataFrame, radius: float, k: int) -> DataFrame:
+    """The POIs that can have one of the ``k`` first ranks of :func:`poi_recurrence`.
+
+    ``pois`` has ``poi_id, poi_x, poi_y`` and ``fixes`` has ``x, y, year, month``.
+    Only the years and months seen in each grid cell are compared. A cell has
+    a diagonal shorter than the radius, so a POI surely has the visits of its own
+    cell. It can have no others than those of the 5x5 cells around it. POIs that
+    even so come after the ``k``-th sure rank are left out.
+    """
+    size = radius / 1.5
+    cell = lambda x, y: [grid_cell(x, size).alias("cx"), grid_cell(y, size).alias("cy")]
+    seen = fixes.select(*cell("x", "y"), "year", "month").distinct()
+    years = F.count(F.lit(1)).alias("n_years")
+    placed = pois.select("poi_id", *cell("poi_x", "poi_y"))
+    order = [F.col("n_years").desc(), F.col("poi_id").asc(), F.col("month").asc()]
+    sure = seen.groupBy("cx", "cy", "month").agg(years).join(placed, ["cx", "cy"]).select("n_years", "poi_id", "month")
+    last = sure.orderBy(*order).limit(k).collect()
+    if len(last) < k:
+        return pois
+    n, poi_id, _ = last[-1]
+    side = F.explode(F.sequence(F.lit(-2), F.lit(2)))
+    around = seen.select("*", side.alias("dx")).select("*", side.alias("dy"))
+    around = around.select((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "year", "month").distinct()
+    most = around.groupBy("cx", "cy", "month").agg(years).groupBy("cx", "cy").agg(F.max("n_years").alias("n_years"))
+    first = (F.col("n_years") > n) | ((F.col("n_years") == n) & (F.col("poi_id") <= poi_id))
+    return pois.join(placed.join(most, ["cx", "cy"]).where(first).select("poi_id"), "poi_id", "left_semi")
+
+
 def poi_recurrence_radius_sweep(
     pois: DataFrame,
     fixes: DataFrame,
@@ -507,25 +536,21 @@ def poi_recurrence_radius_sweep(
 ) -> DataFrame:
     """(POI, month) pairs ranked per radius by how many years had a weekday visit.
 
-    Only a position's years and months matter, so repeats are dropped before
-    the join. One join at the widest radius serves all: a POI's nearest visit
-    of each month says from which radius on the month counts.
+    For each radius, the visits per grid cell first leave the POIs that can
+    have a rank, and only those are joined with the fixes. Runs Spark jobs when called.
     """
     f = _timed(fixes).where(cal.is_weekday("ts") & cal.year("ts").isin(list(years)))
-    f = f.select("x", "y", cal.year("ts").alias("year"), cal.month("ts").alias("month")).distinct()
+    f = f.select("x", "y", cal.year("ts").alias("year"), cal.month("ts").alias("month"))
     p = usable_pois(pois).select("poi_id", F.col("x").alias("poi_x"), F.col("y").alias("poi_y"))
-    near = distance_join(p, f, max(radii), ["poi_x", "poi_y"], ["x", "y"], replicate="left")
-    nearest = near.groupBy("poi_id", "month", "year").agg(F.min("distance").alias("distance"))
-    radius = F.explode(F.array(*(F.lit(float(r)) for r in radii))).alias("radius")
-    per = (
-        nearest.select("*", radius)
-        .where(F.col("distance") <= F.col("radius"))
-        .groupBy("radius", "poi_id", "month")
-        .agg(F.count(F.lit(1)).alias("n_years"))
-    )
     order = [F.col("n_years").desc(), F.col("poi_id").asc(), F.col("month").asc()]
-    ranked = per.withColumn("rank", F.row_number().over(Window.partitionBy("radius").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select(
+    parts = []
+    for r in radii:
+        likely = likely_recurrent(p, f, float(r), k) if r > 0 else p
+        near = distance_join(likely, f, r, ["poi_x", "poi_y"], ["x", "y"], replicate="left")
+        per = near.select("poi_id", "month", "year").distinct().groupBy("poi_id", "month").agg(F.count(F.lit(1)).alias("n_years"))
+        parts.append(per.orderBy(*order).limit(k).select(F.lit(float(r)).alias("radius"), "*"))
+    ranked = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(Window.partitionBy("radius").orderBy(*order)))
+    return ranked.select(
         "radius",
         F.col("rank").cast("int"),
         F.col("poi_id").cast("long"),

@@ -311,3 +311,12 @@ def test_join_plans_have_no_pair_enumeration_or_python(spark):
         plan = _plan(df)
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, plan
+
+
+def test_few_pois_are_left_for_the_recurrence_ranks(spark):
+    pois = spark.createDataFrame([(i, 5000.0 * i, 0.0) for i in range(100)], "poi_id bigint, poi_x double, poi_y double")
+    # POI 1 has its second year only at the edge, POI 2 has one year, and the others have both close by.
+    at = lambda i, year: (5000.0 * i + (499.0 if (i, year) == (1, 2009) else 1.0), 0.0, year, 5)
+    fixes = [at(i, year) for i in range(100) for year in (2008, 2009) if (i, year) != (2, 2009)]
+    got = Q.likely_recurrent(pois, spark.createDataFrame(fixes, "x double, y double, year int, month int"), 500.0, 3)
+    assert sorted(r.poi_id for r in got.collect()) == [0, 1, 3, 4]
