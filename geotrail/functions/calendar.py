@@ -64,3 +64,9 @@ def micros(ts: str | Column) -> Column:
     days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
     minutes = days * 1440 + F.hour(t) * 60 + F.minute(t)
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def from_micros(n: str | Column) -> Column:
+    """The time without a zone that :func:`micros` gives this number for."""
+    seconds = (col(n) / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
