@@ -1,7 +1,9 @@
 """Searches for nearest positions over several tiles."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from geotrail.operators.joins import knn_join
 from geotrail.operators.nearest import nearest_positions
 
 
@@ -18,3 +20,11 @@ def test_crowded_places_pass_on_little_more_than_their_nearest(spark):
     near = far <= np.sort(far, axis=1)[:, 2:3]
     expected = {(*places[:, i], *points[:, j]) for i, j in zip(*np.nonzero(near))}
     assert expected <= {tuple(r) for r in got}
+
+
+def test_many_rows_at_one_position(spark):
+    left = spark.range(50).select("id", F.col("id").cast("double").alias("x"), F.lit(0.0).alias("y"))
+    right = spark.range(20_000).select(F.col("id").alias("j"), F.lit(7.0).alias("x"), F.lit(0.0).alias("y"))
+    got = knn_join(left, right, 2, ["id"], tie_break=["j"])
+    assert {(r.rank, r.j) for r in got.collect()} == {(1, 0), (2, 1)}
+    assert got.count() == 100
