@@ -28,7 +28,7 @@ from geotrail.plans import questions as Q
 from geotrail.sources import fix_lines, text_dumps
 from geotrail.sources.export import write_named_text_files
 from geotrail.sources.tables import FIX_COLUMNS, read_table
-from geotrail.workspace import fresh_path, hadoop_fs, output_path
+from geotrail.workspace import checkpoint_dir, fresh_path, hadoop_fs, output_path
 
 MERGED_SCHEMA = "trajectory_id bigint, object_id bigint, x double, y double, ts timestamp_ntz, first_file string, n_copies bigint, version int, month string"
 
@@ -125,7 +125,9 @@ def nearest_poi(spark, tables):
 
 def trip_end_pois(spark, tables):
     """Nearest POI to each trip's first and last fix."""
-    ends = trips.trip_endpoints(_fixes(spark, tables))
+    checkpoint_dir(spark)
+    # The ends are read several times, and are few beside the fixes.
+    ends = trips.trip_endpoints(_fixes(spark, tables)).checkpoint()
     locs = (
         ends.select(F.col("start_x").alias("x"), F.col("start_y").alias("y"))
         .unionByName(ends.select(F.col("end_x").alias("x"), F.col("end_y").alias("y")))
