@@ -485,10 +485,10 @@ def poi_visitors_approx(
 ) -> DataFrame:
     """Estimated distinct visitors per (POI, year, month) from HLL sketches.
 
-    The set of groups is exact; only the distinct count is estimated. The
-    sketches are mergeable, so partial aggregation happens map-side.
+    The set of groups is exact; only the distinct count is estimated. Repeated
+    visits change no sketch and are left out before rows are sorted for them.
     """
-    v = visits(pois, fixes, radius)
+    v = visits(pois, fixes, radius).distinct()
     return v.groupBy("poi_id", "year", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("object_id"), lg_config_k)).alias("approx_visitors")
     ).select(

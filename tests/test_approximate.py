@@ -1,5 +1,8 @@
 """Approximate jobs stay within their stated error bounds of the exact ones."""
 
+import datetime as dt
+import re
+
 from pyspark.sql import functions as F
 
 from geotrail.plans import jobs
@@ -78,3 +81,13 @@ def test_similar_trips_are_exact_and_nearly_all_found(spark, data_dir):
         assert len(found) == len(got) and found.keys() <= expected.keys()
         assert all(abs(s - expected[p]) < 1e-9 for p, s in found.items())
         assert len(found) >= 0.9 * len(expected)
+
+
+def test_sketches_are_fed_each_visitor_once(spark):
+    pois = spark.createDataFrame([(1, 0.0, 0.0)], "poi_id bigint, x double, y double")
+    day = dt.datetime(2008, 5, 5)
+    fixes = spark.createDataFrame([(i % 2, 1.0 * i, 0.0, day) for i in range(40)], "object_id bigint, x double, y double, ts timestamp_ntz")
+    for found, estimate in ((Q.poi_visitors_approx(pois, fixes), "approx_visitors"),):
+        assert [r[estimate] for r in found.collect()] == [2]
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"Aggregate \[poi_id#\d+L, object_id#\d+L, year#\d+, month#\d+\]", plan), plan
