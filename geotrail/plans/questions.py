@@ -427,7 +427,8 @@ def approx_popular_pois(
     lg_config_k: int = 14,
 ) -> DataFrame:
     """``popular_pois`` scored with HLL sketches (about 0.8% error)."""
-    v = visits(pois, fixes, radius, weekdays_only=True, years=years)
+    # Repeats change no sketch, but sketches are fed in sorted order, which costs far more than finding repeats.
+    v = visits(pois, fixes, radius, weekdays_only=True, years=years).distinct()
     scores = v.groupBy("poi_id", "year", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("object_id"), lg_config_k)).alias("score")
     )

@@ -87,7 +87,7 @@ def test_sketches_are_fed_each_visitor_once(spark):
     pois = spark.createDataFrame([(1, 0.0, 0.0)], "poi_id bigint, x double, y double")
     day = dt.datetime(2008, 5, 5)
     fixes = spark.createDataFrame([(i % 2, 1.0 * i, 0.0, day) for i in range(40)], "object_id bigint, x double, y double, ts timestamp_ntz")
-    for found, estimate in ((Q.poi_visitors_approx(pois, fixes), "approx_visitors"),):
+    for found, estimate in ((Q.poi_visitors_approx(pois, fixes), "approx_visitors"), (Q.approx_popular_pois(pois, fixes), "score")):
         assert [r[estimate] for r in found.collect()] == [2]
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert re.search(r"Aggregate \[poi_id#\d+L, object_id#\d+L, year#\d+, month#\d+\]", plan), plan
