@@ -89,7 +89,10 @@ def exact_order_statistics(
                     sizes[gap] = r["count"]
         below[r.g] += r["count"]
     gap = F.col("g") * (2 * (len(shares) + 1)) + F.col("place")
-    inner = exact_order_statistics(rows.where(gap.isin(list(sizes))), "v", list(gaps.values()), gap, accuracy, sizes) if gaps else {}
+    # Few rows are left. They are kept, so that no further search reads all rows again.
+    few = rows.where(gap.isin(list(sizes))).persist()
+    inner = exact_order_statistics(few, "v", list(gaps.values()), gap, accuracy, sizes)
+    few.unpersist()
     return found | {target: inner[at] for target, at in gaps.items()}
 
 

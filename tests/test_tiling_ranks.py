@@ -35,6 +35,21 @@ def test_rank_of_a_value_that_holds_half_of_all_rows(spark, monkeypatch, readabl
     assert tiling.exact_order_statistics(df, "x", wanted, accuracy=100) == {t: values[t[1]] for t in wanted}
 
 
+def test_narrower_searches_do_not_read_all_rows_again(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "READABLE", 10)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    df = spark.range(60_000).selectExpr("double(id) AS x").mapInPandas(counted, "x double")
+    assert tiling.exact_order_statistics(df, "x", [(0, 30_000)], accuracy=100, sizes={0: 60_000}) == {(0, 30_000): 30_000.0}
+    # Once each for the sketch, the counts and the rows between two named values.
+    assert read.value <= 3 * 60_000
+
+
 def test_stored_layout_follows_its_table(spark, tmp_path, data_dir):
     fixes = spark.read.parquet(f"{data_dir}/sf0.001/fixes.parquet")
     table = str(tmp_path / "fixes.parquet")
